@@ -10,6 +10,7 @@ fresh sub-folder, so nothing is ever overwritten or cleared.
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,6 +56,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         return configured
     from_conf = spark.conf.get("spark.checkpoint.dir", None)
+    if not from_conf and spark.sparkContext.master.startswith("local"):
+        # Local mode runs on one machine, so a private folder there is shared by all tasks.
+        from_conf = tempfile.mkdtemp(prefix="starmart-checkpoints-")
     if not from_conf:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir (a folder shared by all executors) "
