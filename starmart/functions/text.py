@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Java regex: the whole value consists of code points U+0000..U+00FF.
 LATIN1_ONLY = r"^[\x00-\xFF]*\z"
@@ -61,7 +62,7 @@ def _accent_folding_udf():
 
         return names.map(one)
 
-    return F.pandas_udf(fold, "string")
+    return F.pandas_udf(fold, StringType())
 
 
 fold_accents = _accent_folding_udf()

@@ -1,13 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result plain SQL can state."""
+"""Reference SQL (DuckDB dialect) by query name, for cross-checking the Spark jobs."""
 
-from __future__ import annotations
+from starmart.plans.reference_sql import BY_QUERY as ORACLE_SQL
 
-from importlib import resources
-
-
-def _load() -> dict[str, str]:
-    folder = resources.files("starmart.plans") / "sql"
-    return {p.name[: -len(".sql")]: p.read_text(encoding="utf-8") for p in folder.iterdir() if p.name.endswith(".sql")}
-
-
-ORACLE_SQL = _load()
+__all__ = ["ORACLE_SQL"]
