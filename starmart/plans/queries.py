@@ -471,8 +471,12 @@ def lookup_trimmed_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean, validate, build the exact-key star and check it; sizes of the built tables."""
+    """Clean, validate, build the exact-key star and check it; sizes of the built tables.
+
+    The new star becomes the current one for the jobs that read it.
+    """
     run = run_full_load(spark, tables_dir)
+    _FULL_LOADS[(spark.sparkContext.applicationId, tables_dir.rstrip("/"), as_of_date(spark))] = run
     return star.table_sizes(spark, run.warehouse, star.STAR_TABLES)
 
 
