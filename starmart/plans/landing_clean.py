@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +88,11 @@ def file_roles(lines: DataFrame) -> DataFrame:
 class LandingRun:
     counts: DataFrame
     refused: list[str]
+    cached: list[DataFrame]
+
+    def release(self) -> None:
+        for df in self.cached:
+            df.unpersist()
 
 
 def clean_landing_files(
@@ -101,7 +107,7 @@ def clean_landing_files(
     ``archivos_limpio`` table (file, line values) with the cleaned header names in
     ``archivos_columnas``; rejects go to the quarantine, per reason and file.
     """
-    roles = file_roles(lines)
+    roles = file_roles(lines).persist(StorageLevel.MEMORY_AND_DISK)
     refused = [r["archivo"] for r in roles.filter(F.col("colision")).select("archivo").limit(1000).collect()]
     good = roles.filter(~F.col("colision"))
     recs = landing.records(lines).filter(F.col("n_campos") <= F.col("n_columnas")).drop("n_columnas")
@@ -143,4 +149,4 @@ def clean_landing_files(
             .partitionBy("archivo", "motivo", "run_id")
             .parquet(quarantine_root)
         )
-    return LandingRun(counts, refused)
+    return LandingRun(counts, refused, [roles, v.classes])

@@ -99,7 +99,9 @@ class Warehouse:
         if records:
             manifest = self.spark.createDataFrame(records, MANIFEST_SCHEMA)
             manifest.coalesce(1).write.mode("append").json(f"{self.root}/_manifest")
-        self.refresh()
+            if self._entries is not None:
+                cols = ["commit", "name", "path", "format", "kind", "committed_at"]
+                self._entries.extend(dict(zip(cols, r)) for r in records)
         return commit
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
