@@ -43,13 +43,18 @@ from starmart.session import as_of_date, new_run_dir
 from starmart.sources import landing
 from starmart.sources.csv_io import read_clean_csv, write_clean_csv
 from starmart.sources.quarantine import new_run, read_rejects, write_rejects
+from starmart.sources.raw import read_raw_table
 from starmart.sources.store import Warehouse
 
 DATASETS = ["ventas", "productos", "clientes", "metodos_pago", "categorias"]
 
 
+# Tables that grow with the data; the fixed masters are read as they are.
+GROWING = {"ventas", "ventas_nuevas", "clientes", "productos", "archivos_csv"}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return read_raw_table(spark, tables_dir, name, parallel=name in GROWING)
 
 
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
