@@ -87,7 +87,7 @@ def file_roles(lines: DataFrame) -> DataFrame:
 @dataclass
 class LandingRun:
     counts: DataFrame
-    refused: list[str]
+    refused: DataFrame
     cached: list[DataFrame]
 
     def release(self) -> None:
@@ -108,7 +108,7 @@ def clean_landing_files(
     ``archivos_columnas``; rejects go to the quarantine, per reason and file.
     """
     roles = file_roles(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    refused = [r["archivo"] for r in roles.filter(F.col("colision")).select("archivo").limit(1000).collect()]
+    refused = roles.filter(F.col("colision")).select("archivo")
     good = roles.filter(~F.col("colision"))
     recs = landing.records(lines).filter(F.col("n_campos") <= F.col("n_columnas")).drop("n_columnas")
     recs = lookup(recs, good, "archivo", "inner")

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_parts, in_date_range, sale_date
 from starmart.functions.money import default_category, line_amount, line_revenue
 from starmart.functions.numbers import decimal_comma, is_positive_quantity, numeric_key, quantity_int, trim_key
-from starmart.functions.text import repair_text
 from starmart.operators import model
 from starmart.operators.cleaning import profile_table, repair_encoding, replace_columns
 from starmart.operators.joins import lookup
@@ -30,7 +29,6 @@ from starmart.operators.keys import with_dense_key
 from starmart.operators.quality import (
     distinct_rows,
     duplicate_rows,
-    integrity_verdict,
     orphan_counts,
     sale_rules,
     split_valid,
