@@ -304,6 +304,85 @@ FCT_VENTAS_TOLERANT_SQL = f"WITH {_TOLERANT} SELECT * FROM tol"
 
 UNLINKED_COUNT_SQL = f"WITH {_TOLERANT} SELECT count(*) FILTER (WHERE sk_producto IS NULL)::BIGINT AS sin_producto FROM tol"
 
+
+_CALENDAR_ROWS = "SELECT count(*) FROM range(DATE '2023-01-01', DATE '2027-12-31', INTERVAL 1 DAY)"
+
+FULL_LOAD_SQL = f"""WITH {_STAR}
+SELECT 'dim_productos' AS tabla, count(*)::BIGINT AS filas FROM dp
+UNION ALL SELECT 'dim_clientes', count(*)::BIGINT FROM dc
+UNION ALL SELECT 'dim_metodos_pago', count(*)::BIGINT FROM dm
+UNION ALL SELECT 'dim_calendario', ({_CALENDAR_ROWS})::BIGINT
+UNION ALL SELECT 'fct_ventas', count(*)::BIGINT FROM fct"""
+
+BUILD_STAR_MODEL_SQL = FULL_LOAD_SQL
+
+
+def _master_counts(table: str, cols: list[str]) -> str:
+    return (
+        f"SELECT '{table}' AS dataset, count(*)::BIGINT AS leidas, "
+        f"(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ({_repaired(table, cols)}))))::BIGINT AS duplicados, "
+        f"0::BIGINT AS rechazados, (SELECT count(*) FROM (SELECT DISTINCT * FROM ({_repaired(table, cols)})))::BIGINT AS aceptadas "
+        f"FROM {table}"
+    )
+
+
+CLEAN_DATASETS_SQL = f"""WITH {_SALES_CLASSES}
+SELECT 'ventas' AS dataset, sum(n)::BIGINT AS leidas, sum(n - 1)::BIGINT AS duplicados,
+       count(*) FILTER (WHERE NOT ok)::BIGINT AS rechazados, count(*) FILTER (WHERE ok)::BIGINT AS aceptadas FROM judged
+UNION ALL {_master_counts('productos', _PRO)}
+UNION ALL {_master_counts('clientes', _CLI)}
+UNION ALL {_master_counts('metodos_pago', _MET)}
+UNION ALL {_master_counts('categorias', ['id_categoria', 'categoria', 'descripcion'])}"""
+
+
+def _field(c: str) -> str:
+    return (
+        f"CASE WHEN {c} IS NULL THEN '' WHEN contains({c}, ';') OR contains({c}, '\"') "
+        f"THEN '\"' || replace({c}, '\"', '\"\"') || '\"' ELSE {c} END"
+    )
+
+
+EXPORT_REPORT_CSV_SQL = f"""WITH {_STAR}
+SELECT 'ventas_por_categoria.csv' AS archivo, 1::BIGINT AS linea, 'categoria;total_operaciones;facturacion_total' AS texto
+UNION ALL
+SELECT 'ventas_por_categoria.csv', (1 + row_number() OVER (ORDER BY facturacion_total DESC, categoria ASC NULLS LAST))::BIGINT,
+       {_field('categoria')} || ';' || CAST(total_operaciones AS VARCHAR) || ';' || replace(CAST(facturacion_total AS VARCHAR), '.', ',')
+FROM cat
+UNION ALL
+SELECT 'ventas_por_cliente.csv', 1::BIGINT, 'nombre;total_transacciones;facturacion_total'
+UNION ALL
+SELECT 'ventas_por_cliente.csv', (1 + row_number() OVER (ORDER BY facturacion_total DESC, nombre ASC NULLS LAST))::BIGINT,
+       {_field('nombre')} || ';' || CAST(total_transacciones AS VARCHAR) || ';' || replace(CAST(facturacion_total AS VARCHAR), '.', ',')
+FROM cli"""
+
+_LINES = "(SELECT archivo, linea, regexp_replace(texto, '\\r$', '') AS t FROM archivos_csv)"
+
+DETECT_DELIMITER_SQL = f"""
+WITH h AS (SELECT archivo, regexp_replace(regexp_replace(t, '^\ufeff', ''), '"[^"]*("|$)', '', 'g') AS b
+           FROM {_LINES} WHERE linea = 1),
+c AS (SELECT archivo,
+             length(b) - length(replace(b, ',', '')) AS c1, length(b) - length(replace(b, ';', '')) AS c2,
+             length(b) - length(replace(b, chr(9), '')) AS c3, length(b) - length(replace(b, '|', '')) AS c4 FROM h)
+SELECT archivo,
+       CASE WHEN greatest(c1, c2, c3, c4) = 0 THEN ','
+            WHEN c1 >= greatest(c2, c3, c4) THEN ','
+            WHEN c2 >= greatest(c3, c4) THEN ';'
+            WHEN c3 >= c4 THEN chr(9) ELSE '|' END AS separador
+FROM c"""
+
+PREVIEW_ROWS_SQL = f"""
+SELECT archivo, linea, texto FROM (
+  SELECT a.archivo, a.linea, a.texto, row_number() OVER (PARTITION BY a.archivo ORDER BY a.linea) AS r
+  FROM archivos_csv a WHERE a.linea > 1 AND regexp_replace(a.texto, '\\r$', '') <> '')
+WHERE r <= 3"""
+
+INGEST_FOLDER_SQL = f"""
+SELECT archivo, regexp_replace(regexp_extract(archivo, '([^/]*)$', 1), '[.]csv$', '') AS dataset,
+       count(*) FILTER (WHERE linea > 1 AND t <> '')::BIGINT AS filas
+FROM {_LINES}
+WHERE regexp_matches(archivo, '^(.*/)?landing/[^/]+/[^/]+[.]csv$')
+GROUP BY archivo"""
+
 # Query name -> reference SQL.
 BY_QUERY: dict[str, str] = {
     "rule_not_null": RULE_NOT_NULL_SQL,
@@ -354,4 +433,11 @@ BY_QUERY: dict[str, str] = {
     "lookup_numeric_key": LOOKUP_NUMERIC_KEY_SQL,
     "fct_ventas_tolerant": FCT_VENTAS_TOLERANT_SQL,
     "unlinked_count": UNLINKED_COUNT_SQL,
+    "full_load": FULL_LOAD_SQL,
+    "build_star_model": BUILD_STAR_MODEL_SQL,
+    "clean_datasets": CLEAN_DATASETS_SQL,
+    "export_report_csv": EXPORT_REPORT_CSV_SQL,
+    "detect_delimiter": DETECT_DELIMITER_SQL,
+    "preview_rows": PREVIEW_ROWS_SQL,
+    "ingest_folder": INGEST_FOLDER_SQL,
 }

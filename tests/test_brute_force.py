@@ -200,3 +200,57 @@ def test_incremental_load_one_delivery_at_a_time(spark, data_root, folder):
     assert got == expected
     restarted = {tuple(r) for r in q.incremental_restart(spark, tables).collect()}
     assert restarted == expected
+
+
+# -- landed files, cleaned ----------------------------------------------------------------
+
+ALIASES = [("método_pago", "metodo_pago"), ("m√©todo_pago", "metodo_pago"), ("mâˆšâ©todo_pago", "metodo_pago"), ("ï»¿id_venta", "id_venta")]
+
+
+def _is_sales_file(path: str) -> bool:
+    return "ventas" in path.rsplit("/", 1)[-1].lower()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_alias_headers(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    expected = set()
+    for name, (_, names, _) in _parsed(tables).items():
+        if not _is_sales_file(name):
+            continue
+        for i, raw in enumerate(names):
+            aligned = raw.lower().strip()
+            for old, new in ALIASES:
+                aligned = aligned.replace(old, new)
+            expected.add((name, i + 1, raw, aligned))
+    got = {tuple(r) for r in q.alias_headers(spark, tables).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_clean_landing_files(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    expected = {}
+    for name, (_, names, body) in _parsed(tables).items():
+        clean = [_header_name(n) for n in names]
+        if len(set(clean)) != len(clean):
+            continue
+        rows = []
+        for _, _, fields in body:
+            if len(fields) > len(names):
+                continue
+            padded = fields + [None] * (len(names) - len(fields))
+            rows.append(tuple(_repair(None if v is None or v in NULLS else v) for v in padded))
+        classes = Counter(rows)
+
+        def first(*parts):
+            return next((i for i, c in enumerate(clean) if any(p in c for p in parts)), None)
+
+        roles = (first("id_venta", "venta_id"), first("cant"), first("fecha"))
+        if _is_sales_file(name) and None not in roles:
+            ok = [r for r in classes if r[roles[0]] is not None and _positive(r[roles[1]]) and _date_ok(r[roles[2]])]
+        else:
+            ok = list(classes)
+        expected[name] = (len(rows), len(rows) - len(classes), len(classes) - len(ok), len(ok))
+    got = {r["archivo"]: tuple(r)[1:] for r in q.clean_landing_files(spark, tables).collect()}
+    assert got == expected
