@@ -32,11 +32,14 @@ def run_delivery_stream(
     max_files_per_trigger: int = 1,
     quarantine_root: str | None = None,
 ) -> None:
-    """Apply every delivery file under ``source`` that has not been applied yet, then stop."""
-    schema = spark.read.option("pathGlobFilter", path_glob or "*").parquet(source).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
+    """Apply every delivery file under ``source`` (searched recursively) not yet applied, then stop.
+
+    ``path_glob`` selects file names (for example ``*.parquet``); files are taken in
+    order of arrival, ``max_files_per_trigger`` per micro-batch.
+    """
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": path_glob or "*"}
+    schema = spark.read.options(**options).parquet(source).schema
+    reader = spark.readStream.schema(schema).options(**options).option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     loader = IncrementalLoader(warehouse, clientes, productos, as_of, quarantine_root)
 
