@@ -302,20 +302,20 @@ def distinct_payment_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_sales_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the accepted sales as clean CSV (twice, replacing) and read them back as text."""
     v = _sales_validation(spark, tables_dir)
-    path = f"{new_run_dir(spark, 'clean_csv')}/ventas_limpio.csv"
-    write_clean_csv(v.accepted, path)
-    write_clean_csv(v.accepted, path)
+    root = f"{new_run_dir(spark, 'clean_csv')}/limpio"
+    write_clean_csv(v.accepted, root, "ventas_limpio.csv")
+    write_clean_csv(v.accepted, root, "ventas_limpio.csv")
     v.release()
-    return read_clean_csv(spark, path)
+    return read_clean_csv(spark, root, "ventas_limpio.csv")
 
 
 def read_sales_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read clean sales CSV back with every column as exact text."""
     v = _sales_validation(spark, tables_dir)
-    path = f"{new_run_dir(spark, 'clean_csv')}/ventas_limpio.csv"
-    write_clean_csv(v.accepted, path)
+    root = f"{new_run_dir(spark, 'clean_csv')}/limpio"
+    write_clean_csv(v.accepted, root, "ventas_limpio.csv")
     v.release()
-    return read_clean_csv(spark, path)
+    return read_clean_csv(spark, root, "ventas_limpio.csv")
 
 
 def clean_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,37 +10,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CLEAN_CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": "",
-    "encoding": "UTF-8",
-}
-
-
-def write_clean_csv(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> bool:
-    """Replace the clean CSV at ``path`` with ``df``; writes nothing and returns False when empty."""
+from starmart.sources.dialect import CLEAN_CSV_OPTIONS
+from starmart.sources.store import Warehouse
+
+
+def write_clean_csv(df: DataFrame, root: str, name: str) -> bool:
+    """Replace the clean CSV table ``name`` under ``root``; writes nothing and returns False when empty.
+
+    Each write is a new version published through the table store, so replacing
+    never deletes files and the previous version stays readable until the new one
+    is complete.
+    """
     if df.isEmpty():
         return False
-    (
-        df.write.mode("overwrite")
-        .options(**CLEAN_CSV_OPTIONS)
-        .option("maxRecordsPerFile", max_records_per_file)
-        .csv(path)
-    )
+    Warehouse(df.sparkSession, root).commit(replace={name: df}, fmt="csv")
     return True
 
 
-def read_clean_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read clean CSV with every column as text, no type inference.
+def read_clean_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read the current clean CSV table ``name`` with every column as text, no type inference."""
+    return Warehouse(spark, root).table(name)
+
+
+def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read any clean-dialect CSV file or folder with every column as text.
 
     ``multiline`` is needed only if values may hold line breaks; it reads each file
-    in one task, which is why the writer bounds the records per file.
+    in one task.
     """
     return (
         spark.read.options(**CLEAN_CSV_OPTIONS)
@@ -63,8 +59,11 @@ def decimal_comma_text(c: Column) -> Column:
 
 
 def write_text_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``(linea, texto)`` rows as a text file in ``linea`` order (ordered parts, or one)."""
+    """Write ``(linea, texto)`` rows as a new text folder in ``linea`` order (ordered parts, or one).
+
+    The folder must not exist yet; nothing is overwritten.
+    """
     ordered = lines.orderBy("linea").select("texto")
     if single_file:
         ordered = ordered.coalesce(1)
-    ordered.write.mode("overwrite").text(path)
+    ordered.write.mode("errorifexists").text(path)

@@ -22,6 +22,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.sources.dialect import CLEAN_CSV_OPTIONS
+
+# Writer and reader options per stored format.
+FORMAT_OPTIONS = {"csv": CLEAN_CSV_OPTIONS}
+
 MANIFEST_SCHEMA = "commit STRING, name STRING, path STRING, format STRING, kind STRING, committed_at TIMESTAMP"
 
 
@@ -66,7 +71,10 @@ class Warehouse:
         if not entries:
             raise KeyError(f"no committed table {name!r} under {self.root}")
         fmt = entries[-1]["format"]
-        return self.spark.read.format(fmt).load([e["path"] for e in entries])
+        reader = self.spark.read.format(fmt).options(**FORMAT_OPTIONS.get(fmt, {}))
+        if fmt == "csv":
+            reader = reader.option("inferSchema", "false").option("mode", "PERMISSIVE")
+        return reader.load([e["path"] for e in entries])
 
     def register_views(self, names: list[str] | None = None) -> None:
         """Expose committed tables as temporary views of the same names."""
@@ -92,7 +100,7 @@ class Warehouse:
         for kind, tables in (("replace", replace or {}), ("append", append or {})):
             for name, df in tables.items():
                 path = f"{self.root}/tables/{name}/{commit}"
-                df.write.mode("errorifexists").format(fmt).save(path)
+                df.write.mode("errorifexists").format(fmt).options(**FORMAT_OPTIONS.get(fmt, {})).save(path)
                 records.append((commit, name, path, fmt, kind, now))
         if before_publish is not None:
             before_publish()
@@ -104,9 +112,9 @@ class Warehouse:
                 self._entries.extend(dict(zip(cols, r)) for r in records)
         return commit
 
-    def save(self, name: str, df: DataFrame) -> DataFrame:
+    def save(self, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
         """Replace one table and return it as read back from the store."""
-        self.commit(replace={name: df})
+        self.commit(replace={name: df}, fmt=fmt)
         return self.table(name)
 
 

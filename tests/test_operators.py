@@ -238,12 +238,12 @@ def test_clean_csv_round_trip(spark):
     # Values are made up to exercise quoting, padding, accents and empty text.
     rows = [("007", " padded ", 'quo"te', "a,b;c"), ("1.0", "José", "", None)]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string")
-    path = f"{new_run_dir(spark, 'csv-test')}/clean.csv"
-    assert write_clean_csv(df, path)
-    assert write_clean_csv(df, path)
-    back = sorted(tuple(r) for r in read_clean_csv(spark, path).collect())
+    root = f"{new_run_dir(spark, 'csv-test')}/clean"
+    assert write_clean_csv(df, root, "t.csv")
+    assert write_clean_csv(df, root, "t.csv")
+    back = sorted(tuple(r) for r in read_clean_csv(spark, root, "t.csv").collect())
     assert back == sorted([("007", " padded ", 'quo"te', "a,b;c"), ("1.0", "José", None, None)])
-    assert not write_clean_csv(df.limit(0), f"{path}-empty")
+    assert not write_clean_csv(df.limit(0), root, "empty.csv")
 
 
 def test_store_replace_and_failed_commit_keeps_previous(spark):
