@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,17 +78,25 @@ def clean_datasets(
     as_of: dt.date,
     warehouse: Warehouse,
     quarantine_root: str,
+    concurrency: int = 4,
 ) -> list[CleanOutcome]:
-    """Clean every dataset; a failure in one is recorded and the others still run."""
+    """Clean every dataset; a failure in one is recorded and the others still run.
+
+    Datasets are independent, so their jobs are submitted from a few threads at
+    once and share the cluster instead of queueing behind the largest.
+    """
     run = new_run()
-    outcomes = []
-    for name, df in datasets.items():
+
+    def one(name: str, df: DataFrame) -> CleanOutcome:
         try:
-            outcomes.append(clean_dataset(df, name, as_of, warehouse, quarantine_root, run))
+            return clean_dataset(df, name, as_of, warehouse, quarantine_root, run)
         except Exception as exc:  # isolate the failing dataset, keep the others
             log.error("dataset %s failed: %s", name, exc)
-            outcomes.append(CleanOutcome(name, None, error=str(exc)))
-    return outcomes
+            return CleanOutcome(name, None, error=str(exc))
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        futures = [pool.submit(one, name, df) for name, df in datasets.items()]
+        return [f.result() for f in futures]
 
 
 def outcomes_frame(spark: SparkSession, outcomes: list[CleanOutcome]) -> DataFrame:

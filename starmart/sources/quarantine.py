@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,18 @@ def new_run() -> tuple[str, dt.datetime]:
 
 
 def write_rejects(rejects: DataFrame, root: str, source: str, run_id: str, run_ts: dt.datetime) -> None:
-    """Append rows carrying ``motivo`` to the quarantine under ``root``, tagged with source and run."""
+    """Append rows carrying ``motivo`` to the quarantine under ``root``, tagged with source and run.
+
+    Each source appends under its own ``archivo=<source>`` folder, so datasets can be
+    quarantined by concurrent jobs without sharing a staging folder.
+    """
     out = rejects.select(
         "*",
-        F.lit(source).alias("archivo"),
         F.lit(run_ts).cast("timestamp").alias("run_ts"),
         F.lit(run_id).alias("run_id"),
     )
-    out.write.mode("append").partitionBy("archivo", "motivo", "run_id").parquet(root)
+    folder = f"{root.rstrip('/')}/archivo={quote(source, safe='')}"
+    out.write.mode("append").partitionBy("motivo", "run_id").parquet(folder)
 
 
 def read_rejects(spark: SparkSession, root: str, columns: list[str], run_id: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ together. Old versions are left in place; their retention is an operations choic
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 import uuid
 from collections.abc import Callable
@@ -37,19 +38,23 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._entries: list[dict] | None = None
+        # Jobs of one warehouse may commit from several threads.
+        self._lock = threading.Lock()
 
     # -- manifest ---------------------------------------------------------
     def _manifest(self) -> list[dict]:
-        if self._entries is None:
-            try:
-                rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifest").collect()
-            except AnalysisException:
-                rows = []
-            self._entries = sorted((r.asDict() for r in rows), key=lambda e: e["commit"])
-        return self._entries
+        with self._lock:
+            if self._entries is None:
+                try:
+                    rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifest").collect()
+                except AnalysisException:
+                    rows = []
+                self._entries = sorted((r.asDict() for r in rows), key=lambda e: e["commit"])
+            return list(self._entries)
 
     def refresh(self) -> None:
-        self._entries = None
+        with self._lock:
+            self._entries = None
 
     def names(self) -> list[str]:
         return sorted({e["name"] for e in self._manifest()})
@@ -106,10 +111,12 @@ class Warehouse:
             before_publish()
         if records:
             manifest = self.spark.createDataFrame(records, MANIFEST_SCHEMA)
-            manifest.coalesce(1).write.mode("append").json(f"{self.root}/_manifest")
-            if self._entries is not None:
-                cols = ["commit", "name", "path", "format", "kind", "committed_at"]
-                self._entries.extend(dict(zip(cols, r)) for r in records)
+            with self._lock:
+                manifest.coalesce(1).write.mode("append").json(f"{self.root}/_manifest")
+                if self._entries is not None:
+                    cols = ["commit", "name", "path", "format", "kind", "committed_at"]
+                    self._entries.extend(dict(zip(cols, r)) for r in records)
+                    self._entries.sort(key=lambda e: e["commit"])
         return commit
 
     def save(self, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
