@@ -18,11 +18,12 @@ repeats nothing: applied deliveries are read back from the log and skipped.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import repair_encoding
@@ -42,6 +43,8 @@ LOG_SCHEMA = (
 )
 _ORD = "_sm_ord"
 
+log = logging.getLogger(__name__)
+
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -116,6 +119,7 @@ class IncrementalLoader:
         self.productos = repair_encoding(productos)
         self.as_of = as_of
         self.quarantine_root = quarantine_root
+        self.last_unlinked: int | None = None
 
     def applied(self) -> DataFrame:
         return read_or_empty(self.wh, DELIVERY_LOG, LOG_SCHEMA)
@@ -146,11 +150,20 @@ class IncrementalLoader:
             run_id, run_ts = new_run()
             write_rejects(result.rejects, self.quarantine_root, "ventas_nuevas", run_id, run_ts)
         star = tolerant_tables(result.history, self.clientes, self.productos)
+        # The warning figure (sales without a linked product) is observed while the
+        # fact is written, without a separate job.
+        unlinked = Observation("unlinked")
+        star["fct_ventas"] = star["fct_ventas"].observe(
+            unlinked, F.count_if(F.col("sk_producto").isNull()).alias("sin_producto")
+        )
         self.wh.commit(
             replace={HISTORY: result.history, **star},
             append={DELIVERY_LOG: result.log},
             before_publish=before_publish,
         )
+        self.last_unlinked = int(unlinked.get["sin_producto"])
+        if self.last_unlinked:
+            log.warning("%d sales in the history have no linked product", self.last_unlinked)
         result.release()
         return n
 

@@ -132,3 +132,16 @@ def test_incremental_batch_and_replay(spark, loaded):
     loader.step(batch.withColumn("recibido", F.lit(dt.datetime(2026, 1, 6, 10, 0))))
     assert state() == (6, 6, 3, 1, Decimal("72.30"))
     assert [r["nuevas"] for r in wh.table(incremental.DELIVERY_LOG).orderBy("recibido").collect()] == [1, 0]
+
+
+def test_unlinked_count_is_observed_on_the_fact_write(spark, loaded):
+    _, base, _ = loaded
+    wh = Warehouse(spark, f"{new_run_dir(spark, 'golden-obs')}/warehouse")
+    wh.commit(replace={incremental.HISTORY: base.table(incremental.HISTORY)})
+    frames = _frames(spark)
+    batch = spark.createDataFrame(
+        [("12", "20/03/2024", "03", "2.0", "10", " Efectivo", 1)], ", ".join(f"{c} string" for c in SALES) + ", lote bigint"
+    ).withColumn("recibido", F.lit(dt.datetime(2026, 1, 5, 10, 0)))
+    loader = incremental.IncrementalLoader(wh, frames["clientes"], frames["productos"], AS_OF)
+    loader.step(batch)
+    assert loader.last_unlinked == 1

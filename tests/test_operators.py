@@ -280,3 +280,26 @@ def test_merge_keeps_changed_rows_and_fills_missing_columns(spark):
 def test_total_revenue_of_no_facts(spark):
     empty = spark.createDataFrame([], "ingreso_total decimal(18,2)")
     assert str(model.total_revenue(empty).collect()[0][0]) == "0.00"
+
+
+def test_read_landing_folder(spark):
+    # Files made up for the test: two shops, one batch file in a subfolder.
+    import pathlib
+    import re
+
+    root = pathlib.Path(re.sub(r"^file:(//)?", "", new_run_dir(spark, "landing-files")))
+    (root / "landing/t1/new_data").mkdir(parents=True)
+    (root / "landing/t1/ventas_1.csv").write_text("\ufeffid;Método\r\n1;Crédito\r\n\r\n2;\"a;b\"\r\n", encoding="utf-8")
+    (root / "landing/t1/new_data/ventas_nuevas_2.csv").write_text("id,x\n9,y\n", encoding="utf-8")
+    lines = landing.read_landing_folder(spark, str(root))
+    got = sorted(tuple(r) for r in lines.collect())
+    assert got == [
+        ("landing/t1/new_data/ventas_nuevas_2.csv", 1, "id,x"),
+        ("landing/t1/new_data/ventas_nuevas_2.csv", 2, "9,y"),
+        ("landing/t1/ventas_1.csv", 1, "\ufeffid;Método\r"),
+        ("landing/t1/ventas_1.csv", 2, "1;Crédito\r"),
+        ("landing/t1/ventas_1.csv", 3, "\r"),
+        ("landing/t1/ventas_1.csv", 4, '2;"a;b"\r'),
+    ]
+    values = {(r["linea"], r["columna"], r["valor"]) for r in landing.read_raw_csv(lines).collect() if "ventas_1" in r["archivo"]}
+    assert values == {(2, "id", "1"), (2, "Método", "Crédito"), (4, "id", "2"), (4, "Método", "a;b")}
