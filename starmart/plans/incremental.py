@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import repair_encoding
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, sized_for_broadcast
 from starmart.operators.keys import with_dense_key, with_running_total
 from starmart.operators.quality import validate_sales
 from starmart.plans.cleaning import clean_table_name
@@ -56,6 +56,9 @@ def receipt_order() -> list[Column]:
 
 @dataclass
 class StepResult:
+    """One step's outcome: either rows to append to the history or a full new history."""
+
+    added: DataFrame | None
     history: DataFrame
     log: DataFrame
     rejects: DataFrame
@@ -66,12 +69,39 @@ class StepResult:
             df.unpersist()
 
 
+def _null_safe(left: str, right: str, cols: list[str]) -> Column:
+    cond = None
+    for c in cols:
+        eq = F.col(f"{left}.`{c}`").eqNullSafe(F.col(f"{right}.`{c}`"))
+        cond = eq if cond is None else cond & eq
+    return cond
+
+
+def _delivery_log(deliveries: DataFrame, counts: DataFrame, new_per_delivery: DataFrame, base: int) -> DataFrame:
+    per_delivery = deliveries.join(counts, DELIVERY_KEYS, "inner").join(new_per_delivery, _ORD, "left")
+    per_delivery = per_delivery.withColumn("nuevas", F.coalesce("nuevas", F.lit(0)).cast("long"))
+    logged = with_running_total(per_delivery, [F.col(_ORD)], "nuevas", "_sm_added")
+    return logged.select(
+        "lote",
+        F.col("recibido").cast("timestamp").alias("recibido"),
+        "leidas",
+        "duplicados",
+        "rechazados",
+        "nuevas",
+        (F.lit(base) + F.col("_sm_added")).cast("long").alias("historia"),
+    )
+
+
 def apply_deliveries(history: DataFrame, batches: DataFrame, as_of: dt.date) -> StepResult:
     """Merge the accepted rows of every delivery in ``batches`` into ``history``.
 
     ``batches`` holds the sales columns plus ``lote`` and ``recibido``; a delivery
-    is one ``(lote, recibido)``. Returns the merged history (persisted), the per
-    delivery log and the rejected rows tagged with ``motivo``.
+    is one ``(lote, recibido)``. The history is a set of distinct rows.
+
+    When the step's distinct accepted rows are few enough to broadcast (checked),
+    the history is only scanned: a broadcast semi-join finds which of those rows it
+    already holds, and just the new rows are returned for appending. Otherwise one
+    aggregation over history and batch rows gives the full merged history.
     """
     cols = history.columns
     batch = repair_encoding(batches.select(*[_q(c) for c in DELIVERY_KEYS + cols]))
@@ -79,28 +109,31 @@ def apply_deliveries(history: DataFrame, batches: DataFrame, as_of: dt.date) ->
     counts = v.counts()
     deliveries = with_dense_key(counts.select(*DELIVERY_KEYS), receipt_order(), _ORD)
     accepted = lookup(v.accepted, deliveries, DELIVERY_KEYS, "inner")
+    base = history.count()
+    firsts_in_batch = accepted.groupBy(*[_q(c) for c in cols]).agg(F.min(_ORD).alias("_sm_first"))
+    firsts_in_batch = firsts_in_batch.persist(StorageLevel.MEMORY_AND_DISK)
+
+    if sized_for_broadcast(firsts_in_batch):
+        probe = F.broadcast(firsts_in_batch.select(*[_q(c) for c in cols]).alias("b"))
+        known = history.alias("h").join(probe, _null_safe("h", "b", cols), "left_semi")
+        new = firsts_in_batch.alias("n").join(F.broadcast(known.alias("k")), _null_safe("n", "k", cols), "left_anti")
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        new_per_delivery = new.groupBy(F.col("_sm_first").alias(_ORD)).agg(F.count(F.lit(1)).alias("nuevas"))
+        added = new.select(*[_q(c) for c in cols])
+        log = _delivery_log(deliveries, counts, new_per_delivery, base)
+        return StepResult(added, history.unionByName(added), log, v.rejects, [new, firsts_in_batch, v.classes])
+
     both = history.select(F.lit(0).cast("long").alias(_ORD), *[_q(c) for c in cols]).unionByName(
-        accepted.select(_ORD, *[_q(c) for c in cols])
+        firsts_in_batch.select(F.col("_sm_first").alias(_ORD), *[_q(c) for c in cols])
     )
     firsts = both.groupBy(*[_q(c) for c in cols]).agg(F.min(_ORD).alias("_sm_first"))
     firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
-    base = history.count()
     new_per_delivery = firsts.filter(F.col("_sm_first") > 0).groupBy(F.col("_sm_first").alias(_ORD)).agg(
         F.count(F.lit(1)).alias("nuevas")
     )
-    per_delivery = deliveries.join(counts, DELIVERY_KEYS, "inner").join(new_per_delivery, _ORD, "left")
-    per_delivery = per_delivery.withColumn("nuevas", F.coalesce("nuevas", F.lit(0)).cast("long"))
-    logged = with_running_total(per_delivery, [F.col(_ORD)], "nuevas", "_sm_added")
-    log = logged.select(
-        "lote",
-        F.col("recibido").cast("timestamp").alias("recibido"),
-        "leidas",
-        "duplicados",
-        "rechazados",
-        "nuevas",
-        (F.lit(base) + F.col("_sm_added")).cast("long").alias("historia"),
-    )
-    return StepResult(firsts.select(*[_q(c) for c in cols]), log, v.rejects, [firsts, v.classes])
+    log = _delivery_log(deliveries, counts, new_per_delivery, base)
+    merged = firsts.select(*[_q(c) for c in cols])
+    return StepResult(None, merged, log, v.rejects, [firsts, firsts_in_batch, v.classes])
 
 
 class IncrementalLoader:
@@ -156,11 +189,11 @@ class IncrementalLoader:
         star["fct_ventas"] = star["fct_ventas"].observe(
             unlinked, F.count_if(F.col("sk_producto").isNull()).alias("sin_producto")
         )
-        self.wh.commit(
-            replace={HISTORY: result.history, **star},
-            append={DELIVERY_LOG: result.log},
-            before_publish=before_publish,
-        )
+        if result.added is not None:
+            replace, append = star, {HISTORY: result.added, DELIVERY_LOG: result.log}
+        else:
+            replace, append = {HISTORY: result.history, **star}, {DELIVERY_LOG: result.log}
+        self.wh.commit(replace=replace, append=append, before_publish=before_publish)
         self.last_unlinked = int(unlinked.get["sin_producto"])
         if self.last_unlinked:
             log.warning("%d sales in the history have no linked product", self.last_unlinked)

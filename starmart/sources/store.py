@@ -6,9 +6,10 @@ when all of them are complete is one manifest record per table appended to
 interrupted save never hides or damages the previous version, and a job never
 overwrites a path that its own plan is reading.
 
-Two kinds of table exist: ``replace`` tables, whose latest committed version is
-current, and ``append`` tables (delivery logs), whose committed parts are all read
-together. Old versions are left in place; their retention is an operations choice.
+A commit either replaces a table (a full new version) or appends a part to it; a
+table reads as its last full version plus the parts appended since (delivery logs
+are only ever appended; the sales history is replaced by full loads and appended to
+by incremental loads). Old versions are left in place; their retention is an operations choice.
 """
 
 from __future__ import annotations
@@ -64,11 +65,9 @@ class Warehouse:
 
     def _current(self, name: str) -> list[dict]:
         entries = [e for e in self._manifest() if e["name"] == name]
-        if not entries:
-            return []
-        if entries[-1]["kind"] == "append":
-            return entries
-        return [entries[-1]]
+        # The current table is its last full version plus every part appended after it.
+        last_full = max((i for i, e in enumerate(entries) if e["kind"] == "replace"), default=0)
+        return entries[last_full:]
 
     # -- read -------------------------------------------------------------
     def table(self, name: str) -> DataFrame:
