@@ -31,6 +31,8 @@ from starmart.operators.joins import lookup, sized_for_broadcast
 from starmart.operators.keys import with_dense_key, with_running_total
 from starmart.operators.quality import validate_sales
 from starmart.plans.cleaning import clean_table_name
+from starmart.functions.numbers import trim_key
+from starmart.operators import model
 from starmart.plans.star import tolerant_tables
 from starmart.sources.quarantine import new_run, write_rejects
 from starmart.sources.store import Warehouse, read_or_empty
@@ -42,6 +44,7 @@ LOG_SCHEMA = (
     "lote bigint, recibido timestamp, leidas bigint, duplicados bigint, rechazados bigint, nuevas bigint, historia bigint"
 )
 _ORD = "_sm_ord"
+TOLERANT_DIMS = ["dim_clientes", "dim_productos", "dim_metodos_pago"]
 
 log = logging.getLogger(__name__)
 
@@ -182,24 +185,68 @@ class IncrementalLoader:
         if self.quarantine_root is not None:
             run_id, run_ts = new_run()
             write_rejects(result.rejects, self.quarantine_root, "ventas_nuevas", run_id, run_ts)
-        star = tolerant_tables(result.history, self.clientes, self.productos)
         # The warning figure (sales without a linked product) is observed while the
         # fact is written, without a separate job.
         unlinked = Observation("unlinked")
-        star["fct_ventas"] = star["fct_ventas"].observe(
-            unlinked, F.count_if(F.col("sk_producto").isNull()).alias("sin_producto")
-        )
-        if result.added is not None:
-            replace, append = star, {HISTORY: result.added, DELIVERY_LOG: result.log}
+
+        def observed(fact: DataFrame) -> DataFrame:
+            return fact.observe(unlinked, F.count_if(F.col("sk_producto").isNull()).alias("sin_producto"))
+
+        previous_unlinked = 0
+        if result.added is not None and self._dimensions_unchanged(result.added):
+            # Old facts depend only on their history rows and the dimensions, none of
+            # which changed: append the facts of the new rows alone.
+            dims = {name: self.wh.table(name) for name in TOLERANT_DIMS}
+            new_facts = model.fct_ventas_tolerant(
+                result.added, dims["dim_clientes"], dims["dim_productos"], dims["dim_metodos_pago"]
+            )
+            if self.last_unlinked is None:
+                self.last_unlinked = self.wh.table("fct_ventas").filter(F.col("sk_producto").isNull()).count()
+            previous_unlinked = self.last_unlinked
+            replace = {}
+            append = {HISTORY: result.added, "fct_ventas": observed(new_facts), DELIVERY_LOG: result.log}
         else:
-            replace, append = {HISTORY: result.history, **star}, {DELIVERY_LOG: result.log}
+            star = tolerant_tables(result.history, self.clientes, self.productos)
+            star["fct_ventas"] = observed(star["fct_ventas"])
+            if result.added is not None:
+                replace, append = star, {HISTORY: result.added, DELIVERY_LOG: result.log}
+            else:
+                replace, append = {HISTORY: result.history, **star}, {DELIVERY_LOG: result.log}
         self.wh.commit(replace=replace, append=append, before_publish=before_publish)
-        self.last_unlinked = int(unlinked.get["sin_producto"])
+        self.last_unlinked = previous_unlinked + int(unlinked.get["sin_producto"])
         if self.last_unlinked:
             log.warning("%d sales in the history have no linked product", self.last_unlinked)
         result.release()
         return n
 
+    def _dimensions_unchanged(self, added: DataFrame) -> bool:
+        """True when rebuilding the dimensions now would give exactly the committed ones.
+
+        Customer and product dimensions are rebuilt from the masters and compared row
+        for row; the payment dimension is unchanged when the new rows bring no method
+        it lacks (trimmed, null included).
+        """
+        if not all(self.wh.has(name) for name in (*TOLERANT_DIMS, "fct_ventas")):
+            return False
+        fresh = {
+            "dim_clientes": model.dim_clientes(self.clientes),
+            "dim_productos": model.dim_productos_incremental(self.productos),
+        }
+        for name, df in fresh.items():
+            old = self.wh.table(name)
+            if [(f.name, f.dataType) for f in old.schema] != [(f.name, f.dataType) for f in df.schema]:
+                return False
+            if not old.exceptAll(df).isEmpty() or not df.exceptAll(old).isEmpty():
+                return False
+        metodos = self.wh.table("dim_metodos_pago")
+        if metodos.columns != ["sk_metodo_pago", "metodo"]:
+            return False
+        seen = added.select(trim_key(F.col("metodo_pago")).alias("metodo")).distinct()
+        unknown = lookup(
+            seen.alias("a"), metodos.select("metodo").alias("m"), F.col("a.metodo").eqNullSafe(F.col("m.metodo")), "left_anti"
+        )
+        return unknown.isEmpty()
+
     def run(self, batches: DataFrame, deliveries_per_step: int | None = None, max_steps: int | None = None) -> int:
         """Apply pending deliveries in steps until none is left (or ``max_steps`` is reached)."""
         steps = 0

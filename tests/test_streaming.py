@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from starmart.operators import model
 from starmart.operators.cleaning import repair_encoding
 from starmart.operators.model import SALES_COLUMNS
 from starmart.operators.quality import validate_sales
@@ -71,4 +72,13 @@ def test_stream_applies_each_delivery_once(spark, data_root):
     history = final.table(incremental.HISTORY)
     assert history.count() == expected.count()
     assert history.exceptAll(expected).count() == 0 and expected.exceptAll(history).count() == 0
-    assert final.table("fct_ventas").count() >= history.count()
+    # Later triggers append facts for new rows only; the result equals a full rebuild.
+    fact = final.table("fct_ventas")
+    rebuilt = model.fct_ventas_tolerant(
+        history, final.table("dim_clientes"), final.table("dim_productos"), final.table("dim_metodos_pago")
+    )
+    assert fact.count() == rebuilt.count()
+    assert fact.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(fact).isEmpty()
+    expected_methods = model.dim_metodos_pago_derived(history)
+    assert final.table("dim_metodos_pago").exceptAll(expected_methods).isEmpty()
+    assert expected_methods.exceptAll(final.table("dim_metodos_pago")).isEmpty()
