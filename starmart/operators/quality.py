@@ -49,11 +49,11 @@ def sale_rule_columns(columns: Sequence[str]) -> tuple[dict[str, str] | None, st
     def first(*parts: str) -> str | None:
         return next((c for c in columns if any(p in c for p in parts)), None)
 
-    roles = {"id": first("id_venta", "venta_id"), "cantidad": first("cant"), "fecha": first("fecha")}
-    missing = [role for role, col in roles.items() if col is None]
+    found = {"id": first("id_venta", "venta_id"), "cantidad": first("cant"), "fecha": first("fecha")}
+    missing = [role for role, col in found.items() if col is None]
     if missing:
         return None, f"sale rules skipped: no column for {', '.join(missing)}"
-    return roles, None  # type: ignore[return-value]
+    return {role: col for role, col in found.items() if col is not None}, None
 
 
 def sale_rules(id_col: Column, qty_col: Column, date_col: Column, as_of: dt.date) -> Column:
