@@ -23,10 +23,11 @@ _OFFSET = "_sm_offset"
 
 
 def _frozen_ranges(df: DataFrame, order: list[Column], num_partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ensure_checkpoint_dir(df.sparkSession)
+    # Without an explicit count the range exchange uses the shuffle partition setting
+    # and adaptive execution may merge adjacent ranges, which keeps the global order.
+    ranged = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     return ranged.select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_MONO))
 
 

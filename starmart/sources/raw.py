@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A scan with fewer splits than this (or than the cores, if fewer) is spread out;
+# inputs with more splits are never reshuffled for parallelism alone.
+SPREAD_MAX_PARTITIONS = 64
+
 
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least one partition per core.
@@ -13,10 +17,10 @@ def spread(df: DataFrame) -> DataFrame:
     whole first stage (encoding repair, parsing, rules) in a few tasks; it is
     redistributed round-robin, which Spark makes deterministic for retries.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
+    if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(cores)
+    return df.repartition(target)
 
 
 def read_raw_table(spark: SparkSession, tables_dir: str, name: str, parallel: bool = True) -> DataFrame:
