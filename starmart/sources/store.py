@@ -118,6 +118,17 @@ class Warehouse:
                     self._entries.sort(key=lambda e: e["commit"])
         return commit
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table's full version and appended parts as one new full version.
+
+        Tables that grow by appends (history, delivery log) gain a small part per
+        step; compaction writes them together to a new folder and publishes it, so
+        readers never see a partial table and nothing is deleted.
+        """
+        entries = self._current(name)
+        if len(entries) > 1:
+            self.commit(replace={name: self.table(name)}, fmt=entries[-1]["format"])
+
     def save(self, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
         """Replace one table and return it as read back from the store."""
         self.commit(replace={name: df}, fmt=fmt)

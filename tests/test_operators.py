@@ -260,6 +260,20 @@ def test_store_replace_and_failed_commit_keeps_previous(spark):
     assert Warehouse(spark, wh.root).table("t").count() == 5
 
 
+def test_store_appends_and_compacts(spark):
+    wh = Warehouse(spark, f"{new_run_dir(spark, 'store-append')}/wh")
+    wh.commit(replace={"h": spark.range(3)})
+    wh.commit(append={"h": spark.range(3, 5)})
+    wh.commit(append={"h": spark.range(5, 6)})
+    assert sorted(r["id"] for r in wh.table("h").collect()) == list(range(6))
+    wh.compact("h")
+    fresh = Warehouse(spark, wh.root)
+    assert len(fresh._current("h")) == 1
+    assert sorted(r["id"] for r in fresh.table("h").collect()) == list(range(6))
+    wh.commit(replace={"h": spark.range(2)})
+    assert Warehouse(spark, wh.root).table("h").count() == 2
+
+
 def test_quarantine_appends_runs(spark):
     root = f"{new_run_dir(spark, 'q-test')}/quarantine"
     df = spark.createDataFrame([("1", "duplicados"), ("2", "fallo_rango_o_nulo")], "id_venta string, motivo string")
