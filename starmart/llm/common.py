@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders of the tables that this process has stored.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,7 +37,23 @@ def stored(df: DataFrame) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files behind a table of :func:`stored` that no later step reads."""
+    spark = table.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def slices(batch: pd.DataFrame, text: str, chars: int = 4_000_000) -> Iterator[pd.DataFrame]:
+    """Consecutive parts of a batch with about ``chars`` characters each, so that a task's arrays stay small."""
+    part = batch[text].str.len().fillna(0).cumsum() // chars
+    for _, rows in batch.groupby(part, sort=False):
+        yield rows
 
 
 def is_held_out(doc_id: str, modulus: int, remainder: int):

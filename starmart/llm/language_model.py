@@ -21,16 +21,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.llm.common import stored
+from starmart.llm.common import discard, slices, stored
 
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
-HOT_NGRAMS = 100_000
+HOT_NGRAMS = 300_000
 START, END = (xxhash.xxh64_intdigest(mark) for mark in (b" start", b" end"))
 MARKERS = 4096
+#: Stands for "no history" in the rows that count words.
+NO_HISTORY = 0
 
 
 def _signed(x: int) -> int:
@@ -92,37 +94,42 @@ class BackoffModel:
 
 
 def _count(batches):
-    for batch in batches:
-        tokens = token_hashes(batch["text"])
+    for part in (p for batch in batches for p in slices(batch, "text")):
+        tokens = token_hashes(part["text"])
         word, history = np.concatenate(tokens), _histories(tokens)
         _, first, n = np.unique(_pair(history, word), return_index=True, return_counts=True)
         yield pd.DataFrame({"h": history[first].view(np.int64), "w": word[first].view(np.int64), "n": n})
+        word, n = np.unique(word, return_counts=True)
+        yield pd.DataFrame({"h": NO_HISTORY, "w": word.view(np.int64), "n": n})
 
 
 def train(texts: DataFrame) -> BackoffModel:
     """Count and normalise the model from all rows of column ``text``; null texts are empty."""
-    pairs = stored(texts.select("text").mapInPandas(_count, "h long, w long, n long").groupBy("h", "w").agg(F.sum("n").alias("n")))
-    counts = stored(pairs.groupBy("w").agg(F.sum("n").alias("c")))
+    counted = texts.select("text").mapInPandas(_count, "h long, w long, n long").groupBy("h", "w").agg(F.sum("n").alias("n"))
+    is_word, once = F.col("h") == NO_HISTORY, Observation()
+    counted = counted.observe(once, F.count_if(~is_word & (F.col("n") == 1)).alias("pairs"))
+    counted = stored(counted.where(is_word | (F.col("n") > 1)))
+    pairs, counts = counted.where(~is_word), counted.where(is_word).select("w", F.col("n").alias("c"))
     tokens, words = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    texts_learned = counts.where(F.col("w") == _signed(END)).select("c").first()
 
-    def factor(table: DataFrame, count: str) -> tuple[Column, list[float], dict[int, int]]:
+    def factor(table: DataFrame, count: str, more: dict[int, int]) -> tuple[Column, list[float], dict[int, int]]:
         few = table.where(F.col(count) <= DISCOUNTED + 1).groupBy(count).count().collect()
-        frequency = {r[0]: r[1] for r in few}
+        frequency = {r[0]: r[1] for r in few} | more
         factors = discounts(frequency)
         listed = F.array(*map(F.lit, factors))
         return F.when(F.col(count) <= DISCOUNTED, listed[F.col(count).cast("int")]).otherwise(1.0), factors, frequency
 
     # One event more than counted keeps some probability for what was never seen.
-    keep, factors, frequency = factor(counts, "c")
+    keep, factors, frequency = factor(counts, "c", {})
     unseen = (1 + sum(frequency.get(r, 0) * r * (1 - factors[r]) for r in range(1, DISCOUNTED + 1))) / (tokens + 1)
     unigrams = counts.withColumn("p", keep * F.col("c") / (tokens + 1))
 
-    keep, _, _ = factor(pairs, "n")
-    seen = pairs.where("n > 1").withColumn("kept", keep * F.col("n")).join(unigrams.select("w", "p"), "w")
+    keep, _, _ = factor(pairs, "n", {1: once.get["pairs"]})
+    seen = pairs.withColumn("kept", keep * F.col("n")).join(unigrams.select("w", "p"), "w")
     seen = stored(seen.select("h", "w", "kept", "p"))
-    starts = pairs.where(F.col("h") == _signed(START)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     totals = counts.select(F.col("w").alias("h"), "c").union(
-        texts.sparkSession.createDataFrame([(_signed(START), starts)], "h long, c long")
+        texts.sparkSession.createDataFrame([(_signed(START), texts_learned[0] if texts_learned else 0)], "h long, c long")
     )
     weights = seen.groupBy("h").agg(F.sum("kept").alias("kept"), F.sum("p").alias("p")).join(totals, "h")
     weight = F.log10((1 - F.col("kept") / (F.col("c") + 1)) / (1 - F.col("p")))
@@ -140,7 +147,24 @@ def train(texts: DataFrame) -> BackoffModel:
         F.col("c").cast("double").alias("n"),
     )
     start = weights.where(F.col("h") == _signed(START)).select("weight").first()
-    return BackoffModel(stored(single.union(bigrams)), tokens, words, math.log10(unseen), start[0] if start else 0.0)
+    ngrams = stored(single.union(bigrams))
+    for table in (counted, seen, weights):
+        discard(table)
+    return BackoffModel(ngrams, tokens, words, math.log10(unseen), start[0] if start else 0.0)
+
+
+HERE = "texts:long,tokens:long,known:long,base:double,score:double"
+
+
+def most_frequent(ngrams: DataFrame, limit: int) -> pd.DataFrame:
+    """All n-grams above the least count that at most ``limit`` of them exceed."""
+    whole, least = F.floor(F.least("n", F.lit(1e6))), math.inf
+    for row in ngrams.groupBy(whole.alias("n")).count().orderBy(F.desc("n")).collect():
+        limit -= row["count"]
+        if limit < 0:
+            break
+        least = row["n"]
+    return ngrams.where(F.col("n") >= least).toPandas()
 
 
 def with_scores(docs: DataFrame, model: BackoffModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -150,7 +174,7 @@ def with_scores(docs: DataFrame, model: BackoffModel, key: str = "doc_id", text:
     ``base_score`` (add-0.1 unigrams) and ``score``, both log10 probabilities. Null and empty
     texts are just the end. Repeated rows each get the same figures.
     """
-    hot = model.ngrams.orderBy(F.desc("n")).limit(HOT_NGRAMS).toPandas()
+    hot = most_frequent(model.ngrams, HOT_NGRAMS)
     hot = hot.assign(key=hot["key"].to_numpy().view(np.uint64)).sort_values("key")
     columns = [hot[c].to_numpy(dtype=np.float64) for c in ("score", "base", "known")]
     shipped = docs.sparkSession.sparkContext.broadcast((hot["key"].to_numpy(dtype=np.uint64), columns))
@@ -158,7 +182,7 @@ def with_scores(docs: DataFrame, model: BackoffModel, key: str = "doc_id", text:
 
     def look_up(batches):
         keys, values = shipped.value
-        for batch in batches:
+        for batch in (p for b in batches for p in slices(b, "text")):
             tokens = token_hashes(batch["text"])
             sizes = np.array([len(t) for t in tokens])
             word = np.concatenate(tokens)
@@ -169,32 +193,28 @@ def with_scores(docs: DataFrame, model: BackoffModel, key: str = "doc_id", text:
             score, base, known = (np.bincount(row[is_hot], v[at[is_hot]], len(tokens)) for v in values)
             doc = batch["doc"].to_numpy()
             # One row a text with what is known here, and a row for each n-gram to look up.
-            yield pd.DataFrame(
-                {
-                    "key": np.abs(doc % MARKERS),
-                    "doc": doc,
-                    "texts": 1,
-                    "tokens": sizes,
-                    "s": score + sizes * unseen_score + start_score,
-                    "b": base + sizes * unseen_base,
-                    "k": known.astype(np.int64),
-                }
-            )
+            here = {
+                "texts": 1,
+                "tokens": sizes,
+                "known": known.astype(np.int64),
+                "base": base + sizes * unseen_base,
+                "score": score + sizes * unseen_score + start_score,
+            }
+            own = pd.DataFrame(here).to_dict("records")
+            yield pd.DataFrame({"key": np.abs(doc % MARKERS), "doc": doc, "here": pd.Series(own, dtype=object)})
             cold = ~is_hot
-            rest = pd.DataFrame({"key": wanted[cold].view(np.int64), "doc": doc[row[cold]]})
-            yield rest.assign(texts=0, tokens=0, s=0.0, b=0.0, k=0)
+            yield pd.DataFrame({"key": wanted[cold].view(np.int64), "doc": doc[row[cold]], "here": None})
 
     rows = docs.select(F.col(key), F.xxhash64(F.col(key), F.col(text)).alias("doc"), F.col(text).alias("text"))
-    wanted = rows.select("doc", "text").mapInPandas(look_up, "key long, doc long, texts long, tokens long, s double, b double, k long")
+    wanted = rows.select("doc", "text").mapInPandas(look_up, f"key long, doc long, here struct<{HERE}>")
     markers = docs.sparkSession.range(MARKERS).select(F.col("id").alias("key"), F.lit(0.0).alias("score"), F.lit(0.0).alias("base"), F.lit(0).alias("known"))
     table = model.ngrams.select("key", "score", "base", "known").union(markers)
     # Repeated rows add up under one key; dividing by their number gives each its own figures.
-    sums = wanted.join(table, "key").groupBy("doc").agg(
-        F.sum("texts").alias("texts"),
-        F.sum("tokens").alias("tokens"),
-        F.sum(F.col("k") + F.col("known")).alias("known"),
-        F.sum(F.col("b") + F.col("base")).alias("base"),
-        F.sum(F.col("s") + F.col("score")).alias("score"),
+    found = wanted.join(table.hint("shuffle_hash"), "key")
+    total = {c: F.sum(F.coalesce(f"here.{c}", F.lit(0))) for c in ("texts", "tokens", "known", "base", "score")}
+    sums = found.groupBy("doc").agg(
+        *(total[c].alias(c) for c in ("texts", "tokens")),
+        *((total[c] + F.sum(table[c])).alias(c) for c in ("known", "base", "score")),
     )
     return rows.select(key, "doc").join(sums, "doc").select(
         key,

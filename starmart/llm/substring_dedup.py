@@ -20,20 +20,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.common import stored
+from starmart.llm.common import discard, stored
 
 LENGTH = 100
 GRAM = 37
 #: String starts that one anchor can stand for; a 64-bit mask holds them.
 RUN = LENGTH - GRAM + 1
-PIECE = 1 << 20
+PIECE = 1 << 17
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CODES = np.random.default_rng(17).integers(0, 1 << 64, 256, dtype=np.uint64)
 _POWERS = np.full(2 * PIECE + 2 * LENGTH, _BASE)
 _POWERS[0] = 1
 _POWERS = np.cumprod(_POWERS, dtype=np.uint64)
-_PLACE = np.uint64((1 << 22) - 1)
+#: A spot packs a text's version, a byte offset and a number below ``RUN`` into one long, in this order.
+VERSION_SHIFT, OFFSET_SHIFT = 38, 6
+_PLACE = np.uint64((1 << 20) - 1)
 
 
 def _mixed(ranks: np.ndarray) -> np.ndarray:
@@ -121,26 +123,33 @@ def _anchors(batches):
         for buffer, keys in _pieces((k, d) for k, d in rows if len(d) >= LENGTH):
             runs = anchor_runs(buffer)
             ids, versions, offsets = (pd.Series(x) for x in zip(*keys, strict=True))
-            piece, offset = runs["piece"], offsets.to_numpy()[runs["piece"]]
+            piece = runs["piece"].to_numpy()
+            low = runs["low"].to_numpy() + offsets.to_numpy()[piece]
             yield pd.DataFrame(
                 {
                     "id": ids.astype("Int64").take(piece).array,
-                    "version": versions.to_numpy()[piece],
-                    "low": runs["low"] + offset,
-                    "high": runs["high"] + offset,
+                    "spot": _spots(versions.to_numpy()[piece], low, (runs["high"] - runs["low"]).to_numpy()),
                     "gram": runs["gram"],
                     "run": runs["run"],
                 }
             )
 
 
+def _spots(version, offset, number):
+    return (version << VERSION_SHIFT) | (offset << OFFSET_SHIFT) | number
+
+
+def _offsets_and_numbers(spots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (spots & ((1 << VERSION_SHIFT) - 1)) >> OFFSET_SHIFT, spots & ((1 << OFFSET_SHIFT) - 1)
+
+
 def _strings(batches):
-    """Ranks of all strings that start in the ``runs`` (first and last starts) of each text."""
+    """Ranks of all strings that start in the ``runs`` of each text, with the place in the run."""
     for batch in batches:
         for key, version, text, runs in zip(batch["id"], batch["version"], batch["text"], batch["runs"], strict=True):
             codes = _CODES[np.frombuffer(_encoded(text), dtype=np.uint8)]
-            lows = np.array([r["low"] for r in runs])
-            sizes = np.array([r["high"] for r in runs]) - lows + 1
+            lows, sizes = _offsets_and_numbers(np.asarray(runs))
+            sizes = sizes + 1
             for at in range(0, len(codes), PIECE):
                 here = (lows >= at) & (lows < at + PIECE)
                 if not here.any():
@@ -151,7 +160,7 @@ def _strings(batches):
                 start = np.repeat(low, size) + place - at
                 ranks = _span_ranks(prefix, start, start + LENGTH).view(np.int64)
                 ids = pd.array([key] * len(ranks), dtype="Int64")
-                yield pd.DataFrame({"string": ranks, "id": ids, "version": version, "low": np.repeat(low, size), "place": place})
+                yield pd.DataFrame({"string": ranks, "id": ids, "spot": _spots(version, start + at, place)})
 
 
 def _same_document(a: DataFrame, b: DataFrame) -> Column:
@@ -167,46 +176,55 @@ def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     Repeated rows count as one document and get the same result; different texts with one key
     follow each other by their hash.
     """
-    version = F.xxhash64(F.coalesce(text, F.lit(""))).bitwiseAND(0x7FFFFFFF)
+    version = F.xxhash64(F.coalesce(text, F.lit(""))).bitwiseAND((1 << 25) - 1)
     rows = docs.select(F.col(key).cast("long").alias("id"), version.alias("version"), F.col(text).alias("text"))
-    runs = stored(rows.mapInPandas(_anchors, "id long, version long, low long, high long, gram long, run long"))
+    runs = stored(rows.mapInPandas(_anchors, "id long, spot long, gram long, run long"))
 
     # Round 1: anchors whose gram occurs once begin no repeat.
     repeated = runs.groupBy("gram").count().where("count > 1").select("gram")
-    open_runs = stored(runs.join(repeated, "gram", "left_semi"))
+    open_runs = stored(runs.join(repeated.hint("shuffle_hash"), "gram", "left_semi"))
+    discard(runs)
     # Round 2: of equal runs all but the first are repeats.
-    first = stored(open_runs.groupBy("gram", "run").agg(F.min(F.struct("id", "version", "low", "high")).alias("at")).select("gram", "at.*"))
+    first = stored(open_runs.groupBy("gram", "run").agg(F.min(F.struct("id", "spot")).alias("at")).select("gram", "at.*"))
+    spots = stored(open_runs.select("id", "spot"))
+    discard(open_runs)
     shared = first.groupBy("gram").agg(F.count("*").alias("runs"))
-    first = stored(first.join(shared, "gram").drop("gram"))
+    by_gram, first = first, stored(first.join(shared, "gram").drop("gram"))
+    discard(by_gram)
     # Round 3: first runs that share their gram are told apart string by string.
-    by_text = first.where("runs > 1").groupBy(F.col("id").alias("key"), F.col("version").alias("key_version"))
-    by_text = by_text.agg(F.collect_set(F.struct("low", "high")).alias("runs"))
+    of_text = [F.col("id").alias("key"), F.shiftright("spot", VERSION_SHIFT).alias("key_version")]
+    by_text = first.where("runs > 1").groupBy(*of_text).agg(F.collect_set("spot").alias("runs"))
     texts = rows.join(by_text, _same_document(rows, by_text)).select("id", "version", "text", "runs")
-    strings = texts.mapInPandas(_strings, "string long, id long, version long, low long, place int")
-    starts = strings.groupBy("string").agg(F.min(F.struct("id", "version", "low", "place")).alias("at")).select("at.*")
-    new = starts.groupBy("id", "version", "low").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("new"))
-
-    whole = first.where("runs = 1").select("id", "version", "low", F.lit(-1).cast("long").alias("new"))
-    marks = open_runs.select("id", "version", "low", "high", F.lit(0).cast("long").alias("new")).union(
-        whole.union(new).select("id", "version", "low", F.lit(-1).cast("long").alias("high"), "new")
-    )
+    strings = texts.mapInPandas(_strings, "string long, id long, spot long")
+    starts = stored(strings.groupBy("string").agg(F.min(F.struct("id", "spot")).alias("at")).select("at.*"))
+    place = F.col("spot").bitwiseAND((1 << OFFSET_SHIFT) - 1)
+    run = F.col("spot") - place - F.shiftleft(place, OFFSET_SHIFT)
+    new = stored(starts.select("id", run.alias("spot"), place.alias("place")).groupBy("id", "spot").agg(F.bit_or(F.expr("shiftleft(1L, int(place))")).alias("new")))
+
+    whole = first.where("runs = 1").select("id", "spot", F.lit(-1).cast("long").alias("new"))
+    marks = spots.select("id", "spot", F.lit(None).cast("long").alias("new"), F.lit(True).alias("is_run"))
+    marks = marks.union(whole.union(new).withColumn("is_run", F.lit(False)))
     marks = stored(
-        marks.groupBy(F.col("id").alias("key"), F.col("version").alias("key_version")).agg(
-            F.collect_list("low").alias("low"), F.collect_list("high").alias("high"), F.collect_list("new").alias("new")
+        marks.groupBy(*of_text).agg(
+            F.collect_list(F.when(F.col("is_run"), F.col("spot"))).alias("runs"),
+            F.collect_list(F.when(~F.col("is_run"), F.col("spot"))).alias("first"),
+            F.collect_list("new").alias("new"),
         )
     )
+    for table in (spots, first, starts, new):
+        discard(table)
     kept = [c for c in docs.columns if c not in ("repeats", "kept")]
     inner = docs.select(F.struct(*kept).alias("row"), F.col(key).cast("long").alias("id"), version.alias("version"), F.col(text).alias("text"))
     cut_out = F.pandas_udf(_cut, "repeats array<struct<start:long,end:long>>, kept binary")
-    cut = inner.join(marks, _same_document(inner, marks), "left").select("row", cut_out("text", "low", "high", "new").alias("cut"))
+    cut = inner.join(marks, _same_document(inner, marks), "left").select("row", cut_out("text", "runs", "first", "new").alias("cut"))
     return cut.select("row.*", "cut.*")
 
 
-def _cut(text: pd.Series, low: pd.Series, high: pd.Series, new: pd.Series) -> pd.DataFrame:
+def _cut(text: pd.Series, runs: pd.Series, first: pd.Series, new: pd.Series) -> pd.DataFrame:
     rows = []
-    for t, lows, highs, news in zip(text, low, high, new, strict=True):
+    for t, *marks in zip(text, runs, first, new, strict=True):
         data = _encoded(t)
-        spans = [] if lows is None else repeated_spans(len(data), lows, highs, news)
+        spans = [] if marks[0] is None else repeated_spans(len(data), *marks)
         parts, at = [], 0
         for start, end in spans:
             parts.append(data[at:start])
@@ -215,25 +233,23 @@ def _cut(text: pd.Series, low: pd.Series, high: pd.Series, new: pd.Series) -> pd
     return pd.DataFrame(rows, columns=["repeats", "kept"])
 
 
-def repeated_spans(size: int, low: np.ndarray, high: np.ndarray, new: np.ndarray) -> list[tuple[int, int]]:
+def repeated_spans(size: int, runs: np.ndarray, first: np.ndarray, new: np.ndarray) -> list[tuple[int, int]]:
     """Bytes covered by repeated strings.
 
-    Entries with a ``high`` are runs of string starts; those without give, as the bits of
-    ``new``, which starts of the run at ``low`` are no repeats.
+    All starts in ``runs`` are repeats, save those of the runs in ``first`` whose bit is set in ``new``.
     """
-    is_run = high >= 0
-    fresh = dict(zip(low[~is_run].tolist(), new[~is_run].tolist(), strict=True))
+    lows, last = _offsets_and_numbers(np.unique(runs))
+    fresh = dict(zip(_offsets_and_numbers(first)[0].tolist(), new.tolist(), strict=True))
     change = np.zeros(size + 1, dtype=np.int32)
-    for a, b in set(zip(low[is_run].tolist(), high[is_run].tolist(), strict=True)):
-        mask = fresh.get(a, 0)
+    for low, more in zip(lows.tolist(), last.tolist(), strict=True):
+        mask = fresh.get(low, 0)
         if mask == 0:
-            change[a] += 1
-            change[b + LENGTH] -= 1
+            change[low] += 1
+            change[low + more + LENGTH] -= 1
         elif mask != -1:
-            for start in range(a, b + 1):
-                if not mask >> (start - a) & 1:
-                    change[start] += 1
-                    change[start + LENGTH] -= 1
+            starts = np.array([low + k for k in range(more + 1) if not mask >> k & 1], dtype=np.int64)
+            change[starts] += 1
+            change[starts + LENGTH] -= 1
     covered = np.concatenate(([0], (np.cumsum(change[:-1]) > 0).astype(np.int8), [0]))
     edges = np.flatnonzero(np.diff(covered))
     return list(zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True))

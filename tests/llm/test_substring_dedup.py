@@ -32,7 +32,7 @@ def corpus():
     docs = [(i, prose(rng.randint(1, 50)) + shared[rng.randint(0, 200) : rng.randint(250, 500)] + prose(5)) for i in range(40)]
     docs += [(100 + i, long[:900] + prose(1) + long[900 + i :]) for i in range(8)]
     docs += [(200, "a" * 450), (201, "ab" * 200), (202, "a" * LENGTH), (203, "a" * (LENGTH - 1)), (204, ""), (205, None), (None, long)]
-    huge = prose(130_000)
+    huge = prose(30_000)
     assert len(huge) > PIECE
     docs += [(400, huge), (401, huge[PIECE - 300 : PIECE + 300])]
     docs += [(206, shared), (206, shared), (300, prose(20) * 4)]
