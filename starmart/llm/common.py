@@ -7,22 +7,16 @@ from collections.abc import Iterator
 from weakref import WeakKeyDictionary
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.session import ensure_checkpoint_dir
+
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Folders of the tables that this process has stored.
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share: the session's checkpoint folder."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
-    return folder.rstrip("/")
-
-
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to a fresh table in the shared folder and read it back.
 
@@ -30,7 +24,7 @@ def stored(df: DataFrame) -> DataFrame:
     shuffle files behind the table are freed as soon as it is written.
     """
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/tables/{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     before = spark.conf.get(FREE_SHUFFLES, "false")
     spark.conf.set(FREE_SHUFFLES, "true")
     try:

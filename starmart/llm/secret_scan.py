@@ -105,7 +105,10 @@ def scan(
     (also null and empty texts) have an empty array. Repeated rows each get the same array.
     Columns are those of ``docs`` without an earlier ``secrets``.
     """
-    found = with_spans(docs.drop("secrets"), text, "_spans").withColumn("_key", F.sha2(F.to_json("_spans"), 256))
+    found = with_spans(docs.drop("secrets"), text, "_spans")
+    # Rows without candidates get keys of their own, so that they don't meet in one task.
+    listed_key = F.when(F.size("_spans") > 0, F.sha2(F.to_json("_spans"), 256)).otherwise(F.xxhash64(repository).cast("string"))
+    found = found.withColumn("_key", listed_key)
     candidates = found.where(F.size("_spans") > 0).select(
         F.col("_spans").alias("spans"), F.col("_key").alias("key"), F.col(repository).alias("r"), F.col(owner).alias("o")
     )
