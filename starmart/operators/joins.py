@@ -1,34 +1,28 @@
 """Lookup joins of facts to dimensions.
 
-A dimension is broadcast only after its row count has been checked against
-``spark.starmart.broadcastMaxRows``; beyond that bound the join is a shuffle join
-and adaptive execution splits skewed partitions (the walk-in customer, null keys).
-Lookups always narrow the dimension to its key and the fetched attributes first.
+Spark picks the join from the sizes in bytes that it knows or measures while it runs: a
+dimension below ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, any other is joined by
+shuffle with skewed partitions (the walk-in customer, null keys) split. Callers narrow the
+dimension to its key and the fetched attributes first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import broadcast_max_rows
 
+def lookup(left: DataFrame, right: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
+    """Join ``left`` to a lookup table."""
+    return left.join(right, on, how)
 
-def sized_for_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most the configured number of rows (one counting job)."""
-    limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
 
-
-def lookup(
-    left: DataFrame,
-    right: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "left",
-    max_rows: int | None = None,
-) -> DataFrame:
-    """Join ``left`` to a lookup table, broadcasting the lookup side when its size allows."""
-    side = F.broadcast(right) if sized_for_broadcast(right, max_rows) else right
-    return left.join(side, on, how)
+def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Join on equal columns where null equals null; the result has the columns of ``on`` once."""
+    renamed = right.withColumnsRenamed({c: f"_sm_on_{i}" for i, c in enumerate(on)})
+    equal = [F.col(f"`{c}`").eqNullSafe(F.col(f"_sm_on_{i}")) for i, c in enumerate(on)]
+    joined = left.join(renamed, reduce(Column.__and__, equal), how)
+    return joined.drop(*[f"_sm_on_{i}" for i in range(len(on))])

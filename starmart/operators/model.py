@@ -200,6 +200,27 @@ def sales_by_customer(enriched: DataFrame, clientes: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_month(enriched: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Sales count and revenue per month of the sale date; month name and quarter where the calendar has the day."""
+    per_day = enriched.groupBy("fecha_id").agg(F.count("id_venta").alias("_sm_n"), F.sum("ingreso_total").alias("_sm_rev"))
+    days = lookup(per_day, calendar.select("fecha_id", "nombre_mes", "trimestre"), "fecha_id")
+    return days.groupBy(F.year("fecha_id").cast("long").alias("anio"), F.month("fecha_id").cast("long").alias("mes")).agg(
+        F.max("nombre_mes").alias("nombre_mes"),
+        F.max("trimestre").cast("long").alias("trimestre"),
+        F.sum("_sm_n").alias("total_operaciones"),
+        F.sum("_sm_rev").cast("decimal(38,2)").alias("facturacion_total"),
+    )
+
+
+def revenue_by(fact: DataFrame, productos: DataFrame, group: str) -> DataFrame:
+    """Sales count and revenue per value of a fact column, null being one."""
+    priced = lookup(fact.select(group, "id_venta", "cantidad", "sk_producto"), productos.select("sk_producto", "precio_unitario"), "sk_producto")
+    return priced.groupBy(group).agg(
+        F.count("id_venta").alias("total_operaciones"),
+        F.sum(line_revenue(F.col("cantidad"), F.col("precio_unitario"))).cast("decimal(38,2)").alias("facturacion_total"),
+    )
+
+
 def total_revenue(enriched: DataFrame) -> DataFrame:
     """One row: the exact sum of ``ingreso_total``, 0.00 for no facts."""
     return enriched.agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -74,28 +75,28 @@ def clean_dataset(
 
 def clean_datasets(
     spark: SparkSession,
-    datasets: dict[str, DataFrame],
+    datasets: dict[str, Callable[[], DataFrame]],
     as_of: dt.date,
     warehouse: Warehouse,
     quarantine_root: str,
     concurrency: int = 4,
 ) -> list[CleanOutcome]:
-    """Clean every dataset; a failure in one is recorded and the others still run.
+    """Clean every dataset; a failure to read or clean one is recorded and the others still run.
 
     Datasets are independent, so their jobs are submitted from a few threads at
     once and share the cluster instead of queueing behind the largest.
     """
     run = new_run()
 
-    def one(name: str, df: DataFrame) -> CleanOutcome:
+    def one(name: str, read: Callable[[], DataFrame]) -> CleanOutcome:
         try:
-            return clean_dataset(df, name, as_of, warehouse, quarantine_root, run)
+            return clean_dataset(read(), name, as_of, warehouse, quarantine_root, run)
         except Exception as exc:  # isolate the failing dataset, keep the others
             log.error("dataset %s failed: %s", name, exc)
             return CleanOutcome(name, None, error=str(exc))
 
     with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-        futures = [pool.submit(one, name, df) for name, df in datasets.items()]
+        futures = [pool.submit(one, name, read) for name, read in datasets.items()]
         return [f.result() for f in futures]
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import repair_encoding
-from starmart.operators.joins import lookup, sized_for_broadcast
+from starmart.operators.joins import lookup, null_safe_join
 from starmart.operators.keys import with_dense_key, with_running_total
 from starmart.operators.quality import validate_sales
 from starmart.plans.cleaning import clean_table_name
@@ -59,9 +59,9 @@ def receipt_order() -> list[Column]:
 
 @dataclass
 class StepResult:
-    """One step's outcome: either rows to append to the history or a full new history."""
+    """One step's outcome: the rows to append to the history, and the history with them."""
 
-    added: DataFrame | None
+    added: DataFrame
     history: DataFrame
     log: DataFrame
     rejects: DataFrame
@@ -72,16 +72,8 @@ class StepResult:
             df.unpersist()
 
 
-def _null_safe(left: str, right: str, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        eq = F.col(f"{left}.`{c}`").eqNullSafe(F.col(f"{right}.`{c}`"))
-        cond = eq if cond is None else cond & eq
-    return cond
-
-
 def _delivery_log(deliveries: DataFrame, counts: DataFrame, new_per_delivery: DataFrame, base: int) -> DataFrame:
-    per_delivery = deliveries.join(counts, DELIVERY_KEYS, "inner").join(new_per_delivery, _ORD, "left")
+    per_delivery = null_safe_join(deliveries, counts, DELIVERY_KEYS, "inner").join(new_per_delivery, _ORD, "left")
     per_delivery = per_delivery.withColumn("nuevas", F.coalesce("nuevas", F.lit(0)).cast("long"))
     logged = with_running_total(per_delivery, [F.col(_ORD)], "nuevas", "_sm_added")
     return logged.select(
@@ -101,42 +93,25 @@ def apply_deliveries(history: DataFrame, batches: DataFrame, as_of: dt.date) ->
     ``batches`` holds the sales columns plus ``lote`` and ``recibido``; a delivery
     is one ``(lote, recibido)``. The history is a set of distinct rows.
 
-    When the step's distinct accepted rows are few enough to broadcast (checked),
-    the history is only scanned: a broadcast semi-join finds which of those rows it
-    already holds, and just the new rows are returned for appending. Otherwise one
-    aggregation over history and batch rows gives the full merged history.
+    The history is read once, to find which of the accepted rows it already holds; only
+    the others are returned for appending.
     """
     cols = history.columns
     batch = repair_encoding(batches.select(*[_q(c) for c in DELIVERY_KEYS + cols]))
     v = validate_sales(batch, as_of, group_cols=DELIVERY_KEYS)
     counts = v.counts()
     deliveries = with_dense_key(counts.select(*DELIVERY_KEYS), receipt_order(), _ORD)
-    accepted = lookup(v.accepted, deliveries, DELIVERY_KEYS, "inner")
+    accepted = null_safe_join(v.accepted, deliveries, DELIVERY_KEYS, "inner")
     base = history.count()
     firsts_in_batch = accepted.groupBy(*[_q(c) for c in cols]).agg(F.min(_ORD).alias("_sm_first"))
     firsts_in_batch = firsts_in_batch.persist(StorageLevel.MEMORY_AND_DISK)
 
-    if sized_for_broadcast(firsts_in_batch):
-        probe = F.broadcast(firsts_in_batch.select(*[_q(c) for c in cols]).alias("b"))
-        known = history.alias("h").join(probe, _null_safe("h", "b", cols), "left_semi")
-        new = firsts_in_batch.alias("n").join(F.broadcast(known.alias("k")), _null_safe("n", "k", cols), "left_anti")
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        new_per_delivery = new.groupBy(F.col("_sm_first").alias(_ORD)).agg(F.count(F.lit(1)).alias("nuevas"))
-        added = new.select(*[_q(c) for c in cols])
-        log = _delivery_log(deliveries, counts, new_per_delivery, base)
-        return StepResult(added, history.unionByName(added), log, v.rejects, [new, firsts_in_batch, v.classes])
-
-    both = history.select(F.lit(0).cast("long").alias(_ORD), *[_q(c) for c in cols]).unionByName(
-        firsts_in_batch.select(F.col("_sm_first").alias(_ORD), *[_q(c) for c in cols])
-    )
-    firsts = both.groupBy(*[_q(c) for c in cols]).agg(F.min(_ORD).alias("_sm_first"))
-    firsts = firsts.persist(StorageLevel.MEMORY_AND_DISK)
-    new_per_delivery = firsts.filter(F.col("_sm_first") > 0).groupBy(F.col("_sm_first").alias(_ORD)).agg(
-        F.count(F.lit(1)).alias("nuevas")
-    )
+    known = null_safe_join(history, firsts_in_batch.select(*[_q(c) for c in cols]), cols, "left_semi")
+    new = null_safe_join(firsts_in_batch, known, cols, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+    new_per_delivery = new.groupBy(F.col("_sm_first").alias(_ORD)).agg(F.count(F.lit(1)).alias("nuevas"))
+    added = new.select(*[_q(c) for c in cols])
     log = _delivery_log(deliveries, counts, new_per_delivery, base)
-    merged = firsts.select(*[_q(c) for c in cols])
-    return StepResult(None, merged, log, v.rejects, [firsts, firsts_in_batch, v.classes])
+    return StepResult(added, history.unionByName(added), log, v.rejects, [new, firsts_in_batch, v.classes])
 
 
 class IncrementalLoader:
@@ -163,7 +138,7 @@ class IncrementalLoader:
     def pending(self, batches: DataFrame) -> DataFrame:
         """Rows of deliveries that the log does not yet record."""
         done = self.applied().select(*DELIVERY_KEYS)
-        return lookup(batches, done, DELIVERY_KEYS, "left_anti")
+        return null_safe_join(batches, done, DELIVERY_KEYS, "left_anti")
 
     def step(
         self,
@@ -179,7 +154,7 @@ class IncrementalLoader:
         n = order.count()
         if n == 0:
             return 0
-        chosen = lookup(todo, order.select(*DELIVERY_KEYS), DELIVERY_KEYS, "left_semi")
+        chosen = null_safe_join(todo, order.select(*DELIVERY_KEYS), DELIVERY_KEYS, "left_semi")
         history = self.wh.table(HISTORY)
         result = apply_deliveries(history, chosen, self.as_of)
         if self.quarantine_root is not None:
@@ -193,7 +168,7 @@ class IncrementalLoader:
             return fact.observe(unlinked, F.count_if(F.col("sk_producto").isNull()).alias("sin_producto"))
 
         previous_unlinked = 0
-        if result.added is not None and self._dimensions_unchanged(result.added):
+        if self._dimensions_unchanged(result.added):
             # Old facts depend only on their history rows and the dimensions, none of
             # which changed: append the facts of the new rows alone.
             dims = {name: self.wh.table(name) for name in TOLERANT_DIMS}
@@ -208,10 +183,7 @@ class IncrementalLoader:
         else:
             star = tolerant_tables(result.history, self.clientes, self.productos)
             star["fct_ventas"] = observed(star["fct_ventas"])
-            if result.added is not None:
-                replace, append = star, {HISTORY: result.added, DELIVERY_LOG: result.log}
-            else:
-                replace, append = {HISTORY: result.history, **star}, {DELIVERY_LOG: result.log}
+            replace, append = star, {HISTORY: result.added, DELIVERY_LOG: result.log}
         self.wh.commit(replace=replace, append=append, before_publish=before_publish)
         self.last_unlinked = previous_unlinked + int(unlinked.get["sin_producto"])
         if self.last_unlinked:

@@ -3,18 +3,20 @@
 Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds the raw
 tables as Parquet (``ventas``, ``ventas_nuevas``, ``clientes``, ``productos``,
 ``metodos_pago``, ``categorias``, ``archivos_csv``), and returns a DataFrame.
-Jobs that write (warehouse, quarantine, clean data, exports) do so under a fresh
-run folder inside the session's shared working folder (see ``starmart.session``).
+Jobs that write other results (clean data, exports) do so under a fresh run folder
+inside the session's shared working folder (see ``starmart.session``).
 
 The run date is ``spark.starmart.asOf`` when set, else ``DEFAULT_AS_OF``.
-Jobs that read the star of a full load build it once per application and tables
-folder and then read the stored tables, as a reporting user of the warehouse would.
+Each tables folder and run date has one warehouse, which outlives the session. Jobs that
+read the star of a full load build it only where there is none yet.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from starmart.functions.money import default_category, line_amount, line_revenue
 from starmart.functions.numbers import decimal_comma, is_positive_quantity, numeric_key, quantity_int, trim_key
 from starmart.operators import model
 from starmart.operators.cleaning import profile_table, repair_encoding, replace_columns
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, null_safe_join
 from starmart.operators.keys import with_dense_key
 from starmart.operators.quality import (
     distinct_rows,
@@ -37,7 +39,7 @@ from starmart.operators.quality import (
 )
 from starmart.plans import incremental, landing_clean, reports, star
 from starmart.plans.cleaning import clean_datasets, clean_table_name, outcomes_frame
-from starmart.session import as_of_date, new_run_dir
+from starmart.session import as_of_date, lasting_dir, new_run_dir
 from starmart.sources import landing
 from starmart.sources.csv_io import read_clean_csv, write_clean_csv
 from starmart.sources.quarantine import new_run, read_rejects, write_rejects
@@ -45,14 +47,14 @@ from starmart.sources.raw import read_raw_table
 from starmart.sources.store import Warehouse
 
 DATASETS = ["ventas", "productos", "clientes", "metodos_pago", "categorias"]
-
-
-# Tables that grow with the data; the fixed masters are read as they are.
-GROWING = {"ventas", "ventas_nuevas", "clientes", "productos", "archivos_csv"}
+#: Deliveries that one commit of the resumable load covers.
+DELIVERIES_PER_STEP = 50
+#: Days between sale and receipt from which on a sale counts as late.
+LATE_DAYS = 30
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_raw_table(spark, tables_dir, name, parallel=name in GROWING)
+    return read_raw_table(spark, tables_dir, name)
 
 
 def _sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------------------
-# Shared runs: the full-load star and the merged history, built once per application
+# The warehouse of a tables folder: the full-load star, and the history that deliveries join
 # --------------------------------------------------------------------------------------
 
 
@@ -72,39 +74,43 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 class FullLoadRun:
     root: str
     warehouse: Warehouse
-    outcomes: list
-    integro: bool
 
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
 
-_FULL_LOADS: dict[tuple, FullLoadRun] = {}
+def warehouse_of(spark: SparkSession, tables_dir: str) -> FullLoadRun:
+    """The folder that keeps the warehouse for ``tables_dir`` and the run date, whether built or not."""
+    folder = tables_dir.rstrip("/")
+    label = hashlib.sha256(f"{folder} {as_of_date(spark)}".encode()).hexdigest()[:12]
+    root = f"{lasting_dir(spark)}/starmart-warehouses/{folder.rpartition('/')[2]}-{label}"
+    return FullLoadRun(root, Warehouse(spark, f"{root}/warehouse"))
 
 
-def run_full_load(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> FullLoadRun:
-    """Clean the five datasets, build the exact-key star and check it, in a new run folder."""
-    as_of = as_of_date(spark, as_of)
-    root = new_run_dir(spark, "full_load")
-    wh = Warehouse(spark, f"{root}/warehouse")
-    datasets = {name: read_table(spark, tables_dir, name) for name in DATASETS}
-    outcomes = clean_datasets(spark, datasets, as_of, wh, f"{root}/quarantine")
-    failed = {o.dataset: o.error for o in outcomes if o.counts is None}
-    empty = [o.dataset for o in outcomes if o.counts is not None and o.counts["aceptadas"] == 0]
-    needed = [d for d in star.MODEL_DATASETS if d in failed or d in empty]
+def run_full_load(spark: SparkSession, tables_dir: str) -> FullLoadRun:
+    """Clean the five datasets and replace the exact-key star; a failed load leaves the old star."""
+    run = warehouse_of(spark, tables_dir)
+    outcomes = clean_datasets(spark, _readers(spark, tables_dir), as_of_date(spark), run.warehouse, run.quarantine)
+    unusable = {o.dataset: o.error or "no accepted rows" for o in outcomes if o.counts is None or not o.counts["aceptadas"]}
+    needed = {name: why for name, why in unusable.items() if name in star.MODEL_DATASETS}
     if needed:
         raise star.MissingDataset(f"datasets needed by the model are missing, failed or empty: {needed}")
-    star.build_star(spark, wh)
-    return FullLoadRun(root, wh, outcomes, star.integrity_ok(wh))
+    star.build_star(spark, run.warehouse)
+    if run.warehouse.has(reports.ENRICHED):
+        reports.enrich(run.warehouse)
+    return run
+
+
+def _readers(spark: SparkSession, tables_dir: str) -> dict[str, Callable[[], DataFrame]]:
+    """How to open each dataset; a table that can't be opened fails on its own."""
+    return {name: partial(read_table, spark, tables_dir, name) for name in DATASETS}
 
 
 def current_star(spark: SparkSession, tables_dir: str) -> FullLoadRun:
-    """The full-load run of this application for ``tables_dir`` and run date, built on first use."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), as_of_date(spark))
-    if key not in _FULL_LOADS:
-        _FULL_LOADS[key] = run_full_load(spark, tables_dir)
-    return _FULL_LOADS[key]
+    """The star of the last full load for ``tables_dir``, loaded now where there is none."""
+    run = warehouse_of(spark, tables_dir)
+    return run if run.warehouse.has("fct_ventas") else run_full_load(spark, tables_dir)
 
 
 def _accepted_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,28 +131,25 @@ def merged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.unionByName(accepted, allowMissingColumns=True).distinct()
 
 
-_INCREMENTAL: dict[tuple, Warehouse] = {}
-
+def delivery_loader(spark: SparkSession, tables_dir: str, label: str) -> incremental.IncrementalLoader:
+    """A loader that adds deliveries to the sales of the last full load and remembers which it applied.
 
-def run_incremental(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """Full load, then every delivery applied in one step; returns the warehouse."""
-    key = (spark.sparkContext.applicationId, tables_dir.rstrip("/"), as_of_date(spark))
-    if key in _INCREMENTAL:
-        return _INCREMENTAL[key]
+    Each full load begins a new history for every ``label``; it shares the clean sales' files.
+    """
     base = current_star(spark, tables_dir)
-    root = new_run_dir(spark, "incremental")
+    root = f"{base.root}/{label}-{base.warehouse.version(incremental.HISTORY)}"
     wh = Warehouse(spark, f"{root}/warehouse")
-    wh.commit(replace={incremental.HISTORY: base.warehouse.table(incremental.HISTORY)})
-    loader = incremental.IncrementalLoader(
-        wh,
-        read_table(spark, tables_dir, "clientes"),
-        read_table(spark, tables_dir, "productos"),
-        as_of_date(spark),
-        f"{root}/quarantine",
-    )
+    if not wh.has(incremental.HISTORY):
+        wh.share(incremental.HISTORY, base.warehouse)
+    clientes, productos = (read_table(spark, tables_dir, name) for name in ("clientes", "productos"))
+    return incremental.IncrementalLoader(wh, clientes, productos, as_of_date(spark), f"{root}/quarantine")
+
+
+def run_incremental(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """Apply every delivery not yet applied, in one step; returns the warehouse."""
+    loader = delivery_loader(spark, tables_dir, "incremental")
     loader.run(_batch_rows(spark, tables_dir))
-    _INCREMENTAL[key] = wh
-    return wh
+    return loader.wh
 
 
 # --------------------------------------------------------------------------------------
@@ -322,8 +325,7 @@ def clean_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read, duplicate, rejected and accepted counts for each of the five datasets."""
     root = new_run_dir(spark, "clean")
     wh = Warehouse(spark, f"{root}/warehouse")
-    datasets = {name: read_table(spark, tables_dir, name) for name in DATASETS}
-    outcomes = clean_datasets(spark, datasets, as_of_date(spark), wh, f"{root}/quarantine")
+    outcomes = clean_datasets(spark, _readers(spark, tables_dir), as_of_date(spark), wh, f"{root}/quarantine")
     return outcomes_frame(spark, outcomes)
 
 
@@ -479,19 +481,12 @@ def full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     The new star becomes the current one for the jobs that read it.
     """
     run = run_full_load(spark, tables_dir)
-    _FULL_LOADS[(spark.sparkContext.applicationId, tables_dir.rstrip("/"), as_of_date(spark))] = run
     return star.table_sizes(spark, run.warehouse, star.STAR_TABLES)
 
 
 def build_star_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the star from the clean datasets (twice, replacing); sizes of the built tables."""
-    run = current_star(spark, tables_dir)
-    root = new_run_dir(spark, "star_model")
-    wh = Warehouse(spark, f"{root}/warehouse")
-    wh.commit(
-        replace={clean_table_name(d): run.warehouse.table(clean_table_name(d)) for d in star.MODEL_DATASETS}
-    )
-    star.build_star(spark, wh)
+    """Rebuild the star from the clean datasets, replacing the warehouse's; sizes of the built tables."""
+    wh = current_star(spark, tables_dir).warehouse
     star.build_star(spark, wh)
     return star.table_sizes(spark, wh, star.STAR_TABLES)
 
@@ -548,12 +543,9 @@ def line_revenues(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-_ENRICHED: dict[tuple, Warehouse] = {}
-
-
 def _enriched_star(spark: SparkSession, tables_dir: str) -> Warehouse:
     run = current_star(spark, tables_dir)
-    if not run.warehouse.has("fct_ventas_enriquecida"):
+    if not run.warehouse.has(reports.ENRICHED):
         reports.enrich(run.warehouse)
     return run.warehouse
 
@@ -607,6 +599,35 @@ def build_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.rows
 
 
+def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue report per calendar month."""
+    wh = _enriched_star(spark, tables_dir)
+    return model.revenue_by_month(wh.table(reports.ENRICHED), wh.table("dim_calendario"))
+
+
+def revenue_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue report per branch code."""
+    wh = current_star(spark, tables_dir).warehouse
+    return model.revenue_by(wh.table("fct_ventas"), wh.table("dim_productos"), "sucursal")
+
+
+def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales count and revenue per payment method; sales without a known one are a group."""
+    wh = current_star(spark, tables_dir).warehouse
+    per_key = model.revenue_by(wh.table("fct_ventas"), wh.table("dim_productos"), "sk_metodo_pago")
+    named = lookup(per_key, wh.table("dim_metodos_pago").select("sk_metodo_pago", "metodo"), "sk_metodo_pago")
+    return named.groupBy("metodo").agg(
+        F.sum("total_operaciones").alias("total_operaciones"),
+        F.sum("facturacion_total").cast("decimal(38,2)").alias("facturacion_total"),
+    )
+
+
+def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows of all full loads per dataset, reason and run."""
+    rejects = read_rejects(spark, current_star(spark, tables_dir).quarantine, [])
+    return rejects.groupBy("archivo", "motivo", "run_ts").agg(F.count("*").alias("filas"))
+
+
 # --------------------------------------------------------------------------------------
 # Incremental load
 # --------------------------------------------------------------------------------------
@@ -632,36 +653,21 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_incremental(spark, tables_dir).table(incremental.DELIVERY_LOG)
 
 
-class SimulatedStop(RuntimeError):
-    """Raised to interrupt a load part-way through, as a lost driver would."""
-
-
 def incremental_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The incremental load stopped twice (between and inside deliveries) and resumed to the end."""
-    base = current_star(spark, tables_dir)
-    root = new_run_dir(spark, "restart")
-    wh = Warehouse(spark, f"{root}/warehouse")
-    wh.commit(replace={incremental.HISTORY: base.warehouse.table(incremental.HISTORY)})
-    batches = _batch_rows(spark, tables_dir)
-
-    def loader() -> incremental.IncrementalLoader:
-        return incremental.IncrementalLoader(
-            Warehouse(spark, wh.root),
-            read_table(spark, tables_dir, "clientes"),
-            read_table(spark, tables_dir, "productos"),
-            as_of_date(spark),
-        )
-
-    total = batches.select(*incremental.DELIVERY_KEYS).distinct().count()
-    step = max(1, total // 4)
-    loader().run(batches, deliveries_per_step=step, max_steps=1)
-
-    def crash() -> None:
-        raise SimulatedStop("stopped after writing, before publishing")
-
-    try:
-        loader().step(batches, step, before_publish=crash)
-    except SimulatedStop:
-        pass
-    loader().run(batches, deliveries_per_step=step)
-    return Warehouse(spark, wh.root).table(incremental.DELIVERY_LOG)
+    """The incremental load in groups of deliveries, each committed whole.
+
+    A load that was stopped goes on after the last committed group when it is called again.
+    """
+    loader = delivery_loader(spark, tables_dir, "resumable")
+    loader.run(_batch_rows(spark, tables_dir), deliveries_per_step=DELIVERIES_PER_STEP)
+    return loader.wh.table(incremental.DELIVERY_LOG)
+
+
+def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery, its accepted sales and those dated at least 30 days before it was received."""
+    keys = incremental.DELIVERY_KEYS
+    batches = repair_encoding(_batch_rows(spark, tables_dir))
+    accepted = validate_sales(batches, as_of_date(spark), group_cols=keys, persist=False).accepted
+    late = F.datediff(F.col("recibido").cast("date"), sale_date(F.col("fecha"))) >= LATE_DAYS
+    counts = accepted.groupBy(*keys).agg(F.count("*").alias("aceptadas"), F.count_if(late).alias("tardias"))
+    return null_safe_join(batches.select(*keys).distinct(), counts, keys, "left").fillna(0, ["aceptadas", "tardias"])

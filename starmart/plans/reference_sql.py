@@ -152,112 +152,6 @@ READ_CLEAN_CSV_SQL = f"WITH {_SALES_CLASSES} SELECT {', '.join(f'nullif({c}, {ch
 
 WRITE_CLEAN_CSV_SQL = READ_CLEAN_CSV_SQL
 
-_CLI = ["id_cliente", "nombre", "email", "ciudad", "fecha_alta"]
-_PRO = ["id_producto", "nombre_producto", "categoria", "marca", "precio_unitario"]
-_MET = ["id_metodo", "metodo"]
-
-
-def _dim(table: str, cols: list[str], sk: str) -> str:
-    order = ", ".join(f"{c} ASC NULLS LAST" for c in cols)
-    return f"SELECT row_number() OVER (ORDER BY {order})::BIGINT AS {sk}, * FROM (SELECT DISTINCT * FROM ({_repaired(table, cols)}))"
-
-
-DIM_CLIENTES_SQL = _dim("clientes", _CLI, "sk_cliente")
-
-DIM_PRODUCTOS_SQL = (
-    "SELECT sk_producto, id_producto, nombre_producto, categoria, marca, "
-    f"CAST(replace(precio_unitario, ',', '.') AS DOUBLE) AS precio_unitario FROM ({_dim('productos', _PRO, 'sk_producto')})"
-)
-
-DIM_PRODUCTOS_INCREMENTAL_SQL = (
-    "SELECT sk_producto, nombre_producto, categoria, marca, trim(id_producto, ' ') AS id_producto, "
-    f"CAST(replace(precio_unitario, ',', '.') AS DOUBLE) AS precio_unitario FROM ({_dim('productos', _PRO, 'sk_producto')})"
-)
-
-SAVE_TABLE_SQL = DIM_PRODUCTOS_SQL
-
-DIM_METODOS_PAGO_SQL = _dim("metodos_pago", _MET, "sk_metodo_pago")
-
-# The star of the full load as CTEs: accepted sales, dimensions, fact, enriched fact.
-_STAR = f"""
-{_SALES_CLASSES},
-acc AS (SELECT {_S} FROM judged WHERE ok),
-dc AS ({DIM_CLIENTES_SQL}),
-dp AS ({DIM_PRODUCTOS_SQL}),
-dm AS ({DIM_METODOS_PAGO_SQL}),
-keyed AS (
-  SELECT acc.*, dc.sk_cliente, dp.sk_producto, dm.sk_metodo_pago, dp.precio_unitario AS precio
-  FROM acc
-  LEFT JOIN dc ON acc.id_cliente = dc.id_cliente
-  LEFT JOIN dp ON acc.id_producto = dp.id_producto
-  LEFT JOIN dm ON acc.metodo_pago = dm.metodo),
-fct AS (
-  SELECT id_venta, hora, sucursal, nro_ticket, observaciones, {_date('fecha')} AS fecha_id,
-         sk_cliente, sk_producto, sk_metodo_pago,
-         TRY_CAST({_rounded('cantidad')} AS INTEGER) AS cantidad,
-         TRY_CAST({_rounded('cantidad')} AS INTEGER) * precio AS monto_total
-  FROM keyed),
-enr AS (
-  SELECT f.id_venta, f.fecha_id, f.sk_cliente, f.sk_producto, f.cantidad, p.precio_unitario, p.categoria,
-         CAST(CAST(f.cantidad AS DECIMAL(10,0)) * CAST(coalesce(p.precio_unitario, 0) AS DECIMAL(20,8)) AS DECIMAL(18,2)) AS ingreso_total,
-         f.fecha_id AS fecha_dt
-  FROM fct f LEFT JOIN dp p ON f.sk_producto = p.sk_producto),
-cat AS (
-  SELECT coalesce(categoria, 'Sin Categoría') AS categoria, count(id_venta)::BIGINT AS total_operaciones,
-         CAST(sum(ingreso_total) AS DECIMAL(38,2)) AS facturacion_total
-  FROM enr GROUP BY 1),
-cli AS (
-  SELECT c.nombre, count(e.id_venta)::BIGINT AS total_transacciones, CAST(sum(e.ingreso_total) AS DECIMAL(38,2)) AS facturacion_total
-  FROM enr e LEFT JOIN dc c ON e.sk_cliente = c.sk_cliente GROUP BY 1)
-"""
-
-LOOKUP_EXACT_SQL = f"WITH {_STAR} SELECT {_S}, sk_cliente, sk_producto, sk_metodo_pago FROM keyed"
-
-FCT_VENTAS_SQL = f"WITH {_STAR} SELECT * FROM fct"
-
-FCT_VENTAS_ENRIQUECIDA_SQL = f"WITH {_STAR} SELECT * FROM enr"
-
-SALES_BY_CATEGORY_SQL = f"WITH {_STAR} SELECT * FROM cat"
-
-SALES_BY_CUSTOMER_SQL = f"WITH {_STAR} SELECT * FROM cli"
-
-TOTAL_REVENUE_SQL = f"WITH {_STAR} SELECT CAST(coalesce(sum(ingreso_total), 0) AS DECIMAL(38,2)) AS ingreso_total FROM enr"
-
-ORDER_BY_REVENUE_SQL = (
-    f"WITH {_STAR} SELECT row_number() OVER (ORDER BY facturacion_total DESC, categoria ASC)::INTEGER AS orden, * FROM cat"
-)
-
-LINE_AMOUNT_SQL = (
-    f"WITH {_STAR} SELECT f.id_venta, f.sk_producto, f.cantidad, p.precio_unitario, f.cantidad * p.precio_unitario AS monto_total "
-    "FROM fct f LEFT JOIN dp p ON f.sk_producto = p.sk_producto"
-)
-
-LINE_REVENUE_SQL = f"WITH {_STAR} SELECT id_venta, cantidad, precio_unitario, ingreso_total FROM enr"
-
-ATTACH_DIMENSION_SQL = f"""WITH {_STAR}
-SELECT f.id_venta, f.fecha_id, f.sk_cliente, f.sk_producto, f.cantidad, c.nombre, p.categoria, p.precio_unitario
-FROM fct f LEFT JOIN dc c ON f.sk_cliente = c.sk_cliente LEFT JOIN dp p ON f.sk_producto = p.sk_producto"""
-
-ORPHAN_COUNT_SQL = f"""WITH {_STAR}
-SELECT 'clientes' AS dimension, count(*) FILTER (WHERE sk_cliente IS NULL OR sk_cliente NOT IN (SELECT sk_cliente FROM dc))::BIGINT AS huerfanos FROM fct
-UNION ALL
-SELECT 'productos', count(*) FILTER (WHERE sk_producto IS NULL OR sk_producto NOT IN (SELECT sk_producto FROM dp))::BIGINT FROM fct"""
-
-CHECK_INTEGRITY_SQL = f"""WITH {_STAR}, o AS (
-SELECT count(*) FILTER (WHERE sk_cliente IS NULL OR sk_cliente NOT IN (SELECT sk_cliente FROM dc))::BIGINT AS huerfanos_clientes,
-       count(*) FILTER (WHERE sk_producto IS NULL OR sk_producto NOT IN (SELECT sk_producto FROM dp))::BIGINT AS huerfanos_productos
-FROM fct)
-SELECT *, huerfanos_clientes = 0 AND huerfanos_productos = 0 AS integro FROM o"""
-
-BUILD_REPORTS_SQL = f"""WITH {_STAR}
-SELECT 'categoria' AS reporte, categoria AS grupo, total_operaciones AS operaciones, facturacion_total AS facturacion FROM cat
-UNION ALL
-SELECT 'cliente', nombre, total_transacciones, facturacion_total FROM cli"""
-
-REGISTER_REPORTS_SQL = f"""WITH {_STAR}
-SELECT 'reporte_ventas_categoria' AS vista, categoria AS grupo, total_operaciones AS operaciones, facturacion_total AS facturacion FROM cat
-UNION ALL
-SELECT 'reporte_ventas_cliente', nombre, total_transacciones, facturacion_total FROM cli"""
 
 # Accepted batch rows (validated per whole batch table; accepted rows form a set either way).
 _BATCH = f"""
@@ -279,81 +173,6 @@ dm AS (SELECT row_number() OVER (ORDER BY metodo ASC NULLS LAST)::BIGINT AS sk_m
        FROM (SELECT DISTINCT trim(metodo_pago, ' ') AS metodo FROM acc))
 SELECT acc.*, dm.sk_metodo_pago FROM acc LEFT JOIN dm ON trim(acc.metodo_pago, ' ') = dm.metodo"""
 
-LOOKUP_NUMERIC_KEY_SQL = f"""WITH {_SALES_CLASSES}, acc AS (SELECT {_S} FROM judged WHERE ok),
-dc AS ({DIM_CLIENTES_SQL}), dp AS ({DIM_PRODUCTOS_INCREMENTAL_SQL})
-SELECT acc.*, dc.sk_cliente, dp.sk_producto FROM acc
-LEFT JOIN dc ON TRY_CAST({_rounded('acc.id_cliente')} AS BIGINT) = TRY_CAST({_rounded('dc.id_cliente')} AS BIGINT)
-LEFT JOIN dp ON TRY_CAST({_rounded('acc.id_producto')} AS BIGINT) = TRY_CAST({_rounded('dp.id_producto')} AS BIGINT)"""
-
-_TOLERANT = f"""{_SALES_CLASSES}, {_BATCH},
-dc AS ({DIM_CLIENTES_SQL}), dp AS ({DIM_PRODUCTOS_INCREMENTAL_SQL}),
-dm AS (SELECT row_number() OVER (ORDER BY metodo ASC NULLS LAST)::BIGINT AS sk_metodo_pago, metodo
-       FROM (SELECT DISTINCT trim(metodo_pago, ' ') AS metodo FROM hist)),
-tol AS (
-  SELECT h.id_venta, h.hora, h.sucursal, h.nro_ticket, h.observaciones, {_date('h.fecha')} AS fecha_id,
-         dc.sk_cliente, dp.sk_producto, dm.sk_metodo_pago,
-         TRY_CAST({_rounded('h.cantidad')} AS INTEGER) AS cantidad,
-         TRY_CAST({_rounded('h.cantidad')} AS INTEGER) * dp.precio_unitario AS monto_total
-  FROM hist h
-  LEFT JOIN dc ON TRY_CAST({_rounded('h.id_cliente')} AS BIGINT) = TRY_CAST({_rounded('dc.id_cliente')} AS BIGINT)
-  LEFT JOIN dp ON TRY_CAST({_rounded('h.id_producto')} AS BIGINT) = TRY_CAST({_rounded('dp.id_producto')} AS BIGINT)
-  LEFT JOIN dm ON trim(h.metodo_pago, ' ') = dm.metodo)
-"""
-
-FCT_VENTAS_TOLERANT_SQL = f"WITH {_TOLERANT} SELECT * FROM tol"
-
-UNLINKED_COUNT_SQL = f"WITH {_TOLERANT} SELECT count(*) FILTER (WHERE sk_producto IS NULL)::BIGINT AS sin_producto FROM tol"
-
-
-_CALENDAR_ROWS = "SELECT count(*) FROM range(DATE '2023-01-01', DATE '2027-12-31', INTERVAL 1 DAY)"
-
-FULL_LOAD_SQL = f"""WITH {_STAR}
-SELECT 'dim_productos' AS tabla, count(*)::BIGINT AS filas FROM dp
-UNION ALL SELECT 'dim_clientes', count(*)::BIGINT FROM dc
-UNION ALL SELECT 'dim_metodos_pago', count(*)::BIGINT FROM dm
-UNION ALL SELECT 'dim_calendario', ({_CALENDAR_ROWS})::BIGINT
-UNION ALL SELECT 'fct_ventas', count(*)::BIGINT FROM fct"""
-
-BUILD_STAR_MODEL_SQL = FULL_LOAD_SQL
-
-
-def _master_counts(table: str, cols: list[str]) -> str:
-    return (
-        f"SELECT '{table}' AS dataset, count(*)::BIGINT AS leidas, "
-        f"(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ({_repaired(table, cols)}))))::BIGINT AS duplicados, "
-        f"0::BIGINT AS rechazados, (SELECT count(*) FROM (SELECT DISTINCT * FROM ({_repaired(table, cols)})))::BIGINT AS aceptadas "
-        f"FROM {table}"
-    )
-
-
-CLEAN_DATASETS_SQL = f"""WITH {_SALES_CLASSES}
-SELECT 'ventas' AS dataset, sum(n)::BIGINT AS leidas, sum(n - 1)::BIGINT AS duplicados,
-       count(*) FILTER (WHERE NOT ok)::BIGINT AS rechazados, count(*) FILTER (WHERE ok)::BIGINT AS aceptadas FROM judged
-UNION ALL {_master_counts('productos', _PRO)}
-UNION ALL {_master_counts('clientes', _CLI)}
-UNION ALL {_master_counts('metodos_pago', _MET)}
-UNION ALL {_master_counts('categorias', ['id_categoria', 'categoria', 'descripcion'])}"""
-
-
-def _field(c: str) -> str:
-    return (
-        f"CASE WHEN {c} IS NULL THEN '' WHEN contains({c}, ';') OR contains({c}, '\"') "
-        f"THEN '\"' || replace({c}, '\"', '\"\"') || '\"' ELSE {c} END"
-    )
-
-
-EXPORT_REPORT_CSV_SQL = f"""WITH {_STAR}
-SELECT 'ventas_por_categoria.csv' AS archivo, 1::BIGINT AS linea, 'categoria;total_operaciones;facturacion_total' AS texto
-UNION ALL
-SELECT 'ventas_por_categoria.csv', (1 + row_number() OVER (ORDER BY facturacion_total DESC, categoria ASC NULLS LAST))::BIGINT,
-       {_field('categoria')} || ';' || CAST(total_operaciones AS VARCHAR) || ';' || replace(CAST(facturacion_total AS VARCHAR), '.', ',')
-FROM cat
-UNION ALL
-SELECT 'ventas_por_cliente.csv', 1::BIGINT, 'nombre;total_transacciones;facturacion_total'
-UNION ALL
-SELECT 'ventas_por_cliente.csv', (1 + row_number() OVER (ORDER BY facturacion_total DESC, nombre ASC NULLS LAST))::BIGINT,
-       {_field('nombre')} || ';' || CAST(total_transacciones AS VARCHAR) || ';' || replace(CAST(facturacion_total AS VARCHAR), '.', ',')
-FROM cli"""
 
 _LINES = "(SELECT archivo, linea, regexp_replace(texto, '\\r$', '') AS t FROM archivos_csv)"
 
@@ -407,36 +226,10 @@ BY_QUERY: dict[str, str] = {
     "distinct_values": DISTINCT_VALUES_SQL,
     "read_clean_csv": READ_CLEAN_CSV_SQL,
     "write_clean_csv": WRITE_CLEAN_CSV_SQL,
-    "dim_clientes": DIM_CLIENTES_SQL,
-    "dim_productos": DIM_PRODUCTOS_SQL,
-    "dim_productos_incremental": DIM_PRODUCTOS_INCREMENTAL_SQL,
-    "save_table": SAVE_TABLE_SQL,
-    "dim_metodos_pago": DIM_METODOS_PAGO_SQL,
-    "lookup_exact": LOOKUP_EXACT_SQL,
-    "fct_ventas": FCT_VENTAS_SQL,
-    "fct_ventas_enriquecida": FCT_VENTAS_ENRIQUECIDA_SQL,
-    "sales_by_category": SALES_BY_CATEGORY_SQL,
-    "sales_by_customer": SALES_BY_CUSTOMER_SQL,
-    "total_revenue": TOTAL_REVENUE_SQL,
-    "order_by_revenue": ORDER_BY_REVENUE_SQL,
-    "line_amount": LINE_AMOUNT_SQL,
-    "line_revenue": LINE_REVENUE_SQL,
-    "attach_dimension": ATTACH_DIMENSION_SQL,
-    "orphan_count": ORPHAN_COUNT_SQL,
-    "check_integrity": CHECK_INTEGRITY_SQL,
-    "build_reports": BUILD_REPORTS_SQL,
-    "register_reports": REGISTER_REPORTS_SQL,
     "merge_history": MERGE_HISTORY_SQL,
     "incremental_stream": INCREMENTAL_STREAM_SQL,
     "dim_metodos_pago_derived": DIM_METODOS_PAGO_DERIVED_SQL,
     "lookup_trimmed_key": LOOKUP_TRIMMED_KEY_SQL,
-    "lookup_numeric_key": LOOKUP_NUMERIC_KEY_SQL,
-    "fct_ventas_tolerant": FCT_VENTAS_TOLERANT_SQL,
-    "unlinked_count": UNLINKED_COUNT_SQL,
-    "full_load": FULL_LOAD_SQL,
-    "build_star_model": BUILD_STAR_MODEL_SQL,
-    "clean_datasets": CLEAN_DATASETS_SQL,
-    "export_report_csv": EXPORT_REPORT_CSV_SQL,
     "detect_delimiter": DETECT_DELIMITER_SQL,
     "preview_rows": PREVIEW_ROWS_SQL,
     "ingest_folder": INGEST_FOLDER_SQL,

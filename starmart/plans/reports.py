@@ -13,6 +13,7 @@ from starmart.operators.keys import with_dense_key
 from starmart.sources.csv_io import decimal_comma_text, spreadsheet_field, write_text_lines
 from starmart.sources.store import Warehouse
 
+ENRICHED = "fct_ventas_enriquecida"
 CATEGORY_VIEW = "reporte_ventas_categoria"
 CUSTOMER_VIEW = "reporte_ventas_cliente"
 CATEGORY_FILE = "ventas_por_categoria.csv"
@@ -22,14 +23,14 @@ CUSTOMER_FILE = "ventas_por_cliente.csv"
 def enrich(warehouse: Warehouse) -> DataFrame:
     """Rebuild and store the enriched fact from the current fact and product dimension."""
     enriched = model.fct_ventas_enriquecida(warehouse.table("fct_ventas"), warehouse.table("dim_productos"))
-    warehouse.commit(replace={"fct_ventas_enriquecida": enriched})
-    return warehouse.table("fct_ventas_enriquecida")
+    warehouse.commit(replace={ENRICHED: enriched})
+    return warehouse.table(ENRICHED)
 
 
 def register_report_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Publish both reports as temporary views over the stored enriched fact and read them back by name."""
     spark = warehouse.spark
-    enriched = warehouse.table("fct_ventas_enriquecida")
+    enriched = warehouse.table(ENRICHED)
     model.sales_by_category(enriched).createOrReplaceTempView(CATEGORY_VIEW)
     model.sales_by_customer(enriched, warehouse.table("dim_clientes")).createOrReplaceTempView(CUSTOMER_VIEW)
     return {CATEGORY_VIEW: spark.table(CATEGORY_VIEW), CUSTOMER_VIEW: spark.table(CUSTOMER_VIEW)}

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.functions.dates import CALENDAR_END, CALENDAR_START, date_series
 from starmart.operators import model
@@ -86,11 +85,3 @@ def check_integrity(warehouse: Warehouse) -> DataFrame:
 def integrity_ok(warehouse: Warehouse) -> bool:
     row = check_integrity(warehouse).collect()[0]
     return bool(row["integro"])
-
-
-def nonempty(df: DataFrame) -> bool:
-    return not df.limit(1).isEmpty()
-
-
-def first_value(df: DataFrame, column: str):
-    return df.select(F.col(column)).collect()[0][0]

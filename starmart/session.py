@@ -17,7 +17,6 @@ from pyspark.sql import SparkSession
 
 WORKDIR_CONF = "spark.starmart.workdir"
 AS_OF_CONF = "spark.starmart.asOf"
-BROADCAST_ROWS_CONF = "spark.starmart.broadcastMaxRows"
 
 # Run date of the landed sales data, used when a job is given no explicit date and
 # the session sets no ``spark.starmart.asOf``.
@@ -42,14 +41,6 @@ def build_session(master: str | None = None, app_name: str = "starmart", **conf:
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's reliable checkpoint folder, if any."""
-    configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    return spark.conf.get("spark.checkpoint.dir", None) or None
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder, registering ``spark.checkpoint.dir`` with the context when only the setting is present."""
     configured = spark.sparkContext.getCheckpointDir()
@@ -76,6 +67,12 @@ def workdir(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark).rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """Shared folder for what later sessions go on with: the working folder, else the configured checkpoint folder."""
+    base = spark.conf.get(WORKDIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    return (base or ensure_checkpoint_dir(spark)).rstrip("/")
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder for one job run."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -90,8 +87,3 @@ def as_of_date(spark: SparkSession, as_of: dt.date | None = None) -> dt.date:
     if configured:
         return dt.date.fromisoformat(configured)
     return DEFAULT_AS_OF
-
-
-def broadcast_max_rows(spark: SparkSession) -> int:
-    """Largest row count of a lookup side that may be broadcast (default one million)."""
-    return int(spark.conf.get(BROADCAST_ROWS_CONF, "1000000"))

@@ -4,26 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A scan with fewer splits than this (or than the cores, if fewer) is spread out;
-# inputs with more splits are never reshuffled for parallelism alone.
-SPREAD_MAX_PARTITIONS = 64
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    Large inputs already arrive as many splits and are returned unchanged. A table
-    stored as a few unsplittable files (one row group each) would otherwise run its
-    whole first stage (encoding repair, parsing, rules) in a few tasks; it is
-    redistributed round-robin, which Spark makes deterministic for retries.
-    """
-    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX_PARTITIONS)
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-def read_raw_table(spark: SparkSession, tables_dir: str, name: str, parallel: bool = True) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet``; spread over the cores when ``parallel``."""
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if parallel else df
+def read_raw_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read ``<tables_dir>/<name>.parquet``; the session's settings decide how it is split."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

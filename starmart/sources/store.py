@@ -22,7 +22,6 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.sources.dialect import CLEAN_CSV_OPTIONS
 
@@ -80,11 +79,6 @@ class Warehouse:
             reader = reader.option("inferSchema", "false").option("mode", "PERMISSIVE")
         return reader.load([e["path"] for e in entries])
 
-    def register_views(self, names: list[str] | None = None) -> None:
-        """Expose committed tables as temporary views of the same names."""
-        for name in names or self.names():
-            self.table(name).createOrReplaceTempView(name)
-
     # -- write ------------------------------------------------------------
     def commit(
         self,
@@ -118,6 +112,18 @@ class Warehouse:
                     self._entries.sort(key=lambda e: e["commit"])
         return commit
 
+    def share(self, name: str, source: Warehouse) -> None:
+        """Begin table ``name`` here with what ``source`` holds under it now, without copying rows."""
+        entries = source._current(name)
+        first = [dict(e, kind="append" if i else "replace") for i, e in enumerate(entries)]
+        records = [tuple(e[c] for c in ("commit", "name", "path", "format", "kind", "committed_at")) for e in first]
+        self.spark.createDataFrame(records, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_manifest")
+        self.refresh()
+
+    def version(self, name: str) -> str:
+        """The commit that last changed a table."""
+        return self._current(name)[-1]["commit"]
+
     def compact(self, name: str) -> None:
         """Rewrite a table's full version and appended parts as one new full version.
 
@@ -140,8 +146,3 @@ def read_or_empty(wh: Warehouse, name: str, schema: str) -> DataFrame:
     if wh.has(name):
         return wh.table(name)
     return wh.spark.createDataFrame([], schema)
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    """One row, ``filas``: the row count of ``df``."""
-    return df.agg(F.count(F.lit(1)).cast("long").alias("filas"))

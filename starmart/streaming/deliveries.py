@@ -10,27 +10,20 @@ them. No watermark is set: a late sale is as valid as any other.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import queries as q
 from starmart.plans.incremental import HISTORY, IncrementalLoader
-from starmart.session import as_of_date, new_run_dir
 from starmart.sources.store import Warehouse
 
 
 def run_delivery_stream(
     spark: SparkSession,
     source: str,
-    warehouse: Warehouse,
-    clientes: DataFrame,
-    productos: DataFrame,
-    as_of: dt.date,
+    loader: IncrementalLoader,
     checkpoint: str,
     path_glob: str | None = None,
     max_files_per_trigger: int = 1,
-    quarantine_root: str | None = None,
 ) -> None:
     """Apply every delivery file under ``source`` (searched recursively) not yet applied, then stop.
 
@@ -41,7 +34,6 @@ def run_delivery_stream(
     schema = spark.read.options(**options).parquet(source).schema
     reader = spark.readStream.schema(schema).options(**options).option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
-    loader = IncrementalLoader(warehouse, clientes, productos, as_of, quarantine_root)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         loader.wh.refresh()
@@ -57,19 +49,16 @@ def run_delivery_stream(
 
 
 def incremental_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the delivered batches into the history of a full load; the final history."""
-    base = q.current_star(spark, tables_dir)
-    root = new_run_dir(spark, "stream")
-    wh = Warehouse(spark, f"{root}/warehouse")
-    wh.commit(replace={HISTORY: base.warehouse.table(HISTORY)})
+    """Stream the delivered batches into the history of the last full load; the history so far.
+
+    The stream's checkpoint lies beside its warehouse, so a later call takes only new files.
+    """
+    loader = q.delivery_loader(spark, tables_dir, "stream")
     run_delivery_stream(
         spark,
-        tables_dir.rstrip("/"),
-        wh,
-        q.read_table(spark, tables_dir, "clientes"),
-        q.read_table(spark, tables_dir, "productos"),
-        as_of_date(spark),
-        f"{root}/stream-checkpoint",
-        path_glob="ventas_nuevas.parquet",
+        f"{tables_dir.rstrip('/')}/ventas_nuevas.parquet",
+        loader,
+        f"{loader.wh.root}/stream-checkpoint",
+        path_glob="*.parquet",
     )
-    return Warehouse(spark, wh.root).table(HISTORY)
+    return Warehouse(spark, loader.wh.root).table(HISTORY)

@@ -53,7 +53,8 @@ def _frames(spark):
 def loaded(spark):
     root = new_run_dir(spark, "golden")
     wh = Warehouse(spark, f"{root}/warehouse")
-    outcomes = clean_datasets(spark, _frames(spark), AS_OF, wh, f"{root}/quarantine")
+    readers = {name: lambda df=df: df for name, df in _frames(spark).items()}
+    outcomes = clean_datasets(spark, readers, AS_OF, wh, f"{root}/quarantine")
     star.build_star(spark, wh)
     return root, wh, {o.dataset: o.counts for o in outcomes}
 
@@ -100,6 +101,21 @@ def test_reports_in_order(loaded):
     ]
 
 
+def test_revenue_by_month_and_method(loaded):
+    _, wh, _ = loaded
+    enriched = model.fct_ventas_enriquecida(wh.table("fct_ventas"), wh.table("dim_productos"))
+    months = {tuple(r) for r in model.revenue_by_month(enriched, wh.table("dim_calendario")).collect()}
+    assert months == {
+        (1980, 1, None, None, 1, Decimal("7.00")),
+        (2024, 1, "January", 1, 1, Decimal("25.00")),
+        (2024, 2, "February", 1, 1, Decimal("9.30")),
+        (2024, 3, "March", 1, 1, Decimal("0.00")),
+        (2026, 2, "February", 1, 1, Decimal("0.00")),
+    }
+    by_method = model.revenue_by(wh.table("fct_ventas"), wh.table("dim_productos"), "sk_metodo_pago").collect()
+    assert sorted((r[1], r[2]) for r in by_method) == [(1, Decimal("0.00")), (1, Decimal("9.30")), (3, Decimal("32.00"))]
+
+
 def test_incremental_batch_and_replay(spark, loaded):
     _, base, _ = loaded
     root = new_run_dir(spark, "golden-inc")

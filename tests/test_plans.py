@@ -43,14 +43,13 @@ def test_fact_and_report_plans(spark, tables):
     )
     plan = _plan(fact)
     assert not [w for w in FORBIDDEN if w in plan]
-    assert "BroadcastHashJoin" in plan  # small dimensions, checked, are broadcast
+    assert "BroadcastHashJoin" in plan  # dimensions below the size threshold are broadcast
     report = _plan(q.sales_by_customer(spark, tables))
     assert not [w for w in FORBIDDEN if w in report]
     assert "ReadSchema: struct<id_venta:string,sk_cliente:bigint,ingreso_total:decimal(18,2)>" in report
 
 
 def test_lookup_falls_back_to_shuffle_join(spark, tables):
-    spark.conf.set("spark.starmart.broadcastMaxRows", "1")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         wh = q.current_star(spark, tables).warehouse
@@ -61,5 +60,4 @@ def test_lookup_falls_back_to_shuffle_join(spark, tables):
         assert "SortMergeJoin" in plan and not [w for w in FORBIDDEN if w in plan]
         assert fact.count() == wh.table("fct_ventas").count()
     finally:
-        spark.conf.unset("spark.starmart.broadcastMaxRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

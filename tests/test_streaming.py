@@ -44,10 +44,9 @@ def test_stream_applies_each_delivery_once(spark, data_root):
         run_delivery_stream(
             spark,
             landing,
-            Warehouse(spark, wh.root),
-            q.read_table(spark, tables, "clientes"),
-            q.read_table(spark, tables, "productos"),
-            AS_OF,
+            incremental.IncrementalLoader(
+                Warehouse(spark, wh.root), q.read_table(spark, tables, "clientes"), q.read_table(spark, tables, "productos"), AS_OF
+            ),
             f"{root}/checkpoint",
             path_glob="*.parquet",
             max_files_per_trigger=2,
