@@ -8,6 +8,7 @@ text's language is the one under which its words are likeliest.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ TRAINING_ROWS = 1_500
 TRAINING_MAX_CHARS = 20_000
 SMOOTHING = 0.05
 MAX_PIECE_BYTES = 12
+SHORT_WORD_BYTES = 24
 CACHED_WORDS = 150_000
 
 
@@ -37,9 +39,15 @@ class LanguageModel:
     known: dict[bytes, int] = field(default_factory=dict)
     table: list[np.ndarray] = field(default_factory=list)
 
+    @cached_property
+    def plain(self) -> dict[bytes, list[float]]:
+        return {piece: chances.tolist() for piece, chances in self.pieces.items()}
+
     def word_log(self, word: bytes) -> np.ndarray:
         """Each language's log probability of a word after a space, over all its segmentations."""
         marked, find = b" " + word, self.pieces.get
+        if len(marked) <= SHORT_WORD_BYTES:
+            return np.log(self._short_word(marked))
         reach = [np.ones(len(self.languages))]
         shift = np.zeros(len(self.languages))
         for end in range(1, len(marked) + 1):
@@ -56,6 +64,22 @@ class LanguageModel:
                 shift += np.log(scale)
         return np.log(reach[-1]) + shift
 
+    def _short_word(self, marked: bytes) -> list[float]:
+        """The same sums in plain numbers, for words too short to underflow."""
+        cuts, find = [], self.plain.get
+        for end in range(1, len(marked) + 1):
+            for start in range(max(0, end - MAX_PIECE_BYTES), end):
+                piece = find(marked[start:end])
+                if piece is not None:
+                    cuts.append((start, end, piece))
+        totals = []
+        for k in range(len(self.languages)):
+            reach = [1.0] + [0.0] * len(marked)
+            for start, end, piece in cuts:
+                reach[end] += reach[start] * piece[k]
+            totals.append(reach[-1])
+        return totals
+
     def text_log(self, text: str) -> np.ndarray:
         """Each language's log probability of a whole text."""
         if len(self.known) > CACHED_WORDS:
