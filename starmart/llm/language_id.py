@@ -7,8 +7,10 @@ text's language is the one under which its words are likeliest.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.byte_bpe import vocabulary
+from starmart.llm.common import slices
 
 UNKNOWN = "und"
 TRAINING_ROWS = 1_500
@@ -23,31 +26,61 @@ TRAINING_MAX_CHARS = 20_000
 SMOOTHING = 0.05
 MAX_PIECE_BYTES = 12
 SHORT_WORD_BYTES = 24
-CACHED_WORDS = 150_000
+CACHED_WORDS = 400_000
+WORDS_AT_ONCE = 20_000
+
+_CODES = np.random.default_rng(5).integers(0, 1 << 64, 256, dtype=np.uint64)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_SLOT_SHIFT = np.uint64(44)
 
 
 def words_of(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "replace").split()
 
 
+def _extended(key, codes):
+    """The key of a piece that is one byte longer."""
+    return key * _BASE + codes
+
+
+class PieceTable:
+    """Pieces by 64-bit keys, so that many words look theirs up at once."""
+
+    def __init__(self, pieces: dict[bytes, np.ndarray]):
+        matrix = np.zeros((len(pieces), MAX_PIECE_BYTES), dtype=np.uint8)
+        sizes = np.array([len(p) for p in pieces])
+        for row, piece in zip(matrix, pieces, strict=True):
+            row[: len(piece)] = list(piece)
+        keys = np.zeros(len(pieces), dtype=np.uint64)
+        for at in range(MAX_PIECE_BYTES):
+            keys = np.where(at < sizes, _extended(keys, _CODES[matrix[:, at]]), keys)
+        order = np.argsort(keys)
+        self.keys, self.chances = keys[order], np.stack(list(pieces.values()))[order]
+        self.taken = np.zeros(1 << 20, dtype=bool)
+        self.taken[keys >> _SLOT_SHIFT] = True
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``keys`` are pieces, and those pieces' probabilities."""
+        maybe = np.flatnonzero(self.taken[keys >> _SLOT_SHIFT])
+        at = np.minimum(np.searchsorted(self.keys, keys[maybe]), len(self.keys) - 1)
+        same = self.keys[at] == keys[maybe]
+        return maybe[same], self.chances[at[same]]
+
+
 @dataclass
 class LanguageModel:
     """``pieces`` gives each piece's probabilities, in the order of ``languages``."""
 
     languages: list[str]
     pieces: dict[bytes, np.ndarray]
-    known: dict[bytes, int] = field(default_factory=dict)
-    table: list[np.ndarray] = field(default_factory=list)
 
     @cached_property
-    def plain(self) -> dict[bytes, list[float]]:
-        return {piece: chances.tolist() for piece, chances in self.pieces.items()}
+    def table(self) -> PieceTable:
+        return PieceTable(self.pieces)
 
     def word_log(self, word: bytes) -> np.ndarray:
         """Each language's log probability of a word after a space, over all its segmentations."""
         marked, find = b" " + word, self.pieces.get
-        if len(marked) <= SHORT_WORD_BYTES:
-            return np.log(self._short_word(marked))
         reach = [np.ones(len(self.languages))]
         shift = np.zeros(len(self.languages))
         for end in range(1, len(marked) + 1):
@@ -64,32 +97,54 @@ class LanguageModel:
                 shift += np.log(scale)
         return np.log(reach[-1]) + shift
 
-    def _short_word(self, marked: bytes) -> list[float]:
-        """The same sums in plain numbers, for words too short to underflow."""
-        cuts, find = [], self.plain.get
-        for end in range(1, len(marked) + 1):
-            for start in range(max(0, end - MAX_PIECE_BYTES), end):
-                piece = find(marked[start:end])
-                if piece is not None:
-                    cuts.append((start, end, piece))
-        totals = []
-        for k in range(len(self.languages)):
-            reach = [1.0] + [0.0] * len(marked)
-            for start, end, piece in cuts:
-                reach[end] += reach[start] * piece[k]
-            totals.append(reach[-1])
-        return totals
-
-    def text_log(self, text: str) -> np.ndarray:
-        """Each language's log probability of a whole text."""
+    def equally_long_log(self, words: list[bytes]) -> np.ndarray:
+        """The same for many words of one length, too short to underflow."""
+        marked = np.frombuffer(b" " + b" ".join(words), dtype=np.uint8).reshape(len(words), -1)
+        codes, size = _CODES[marked], marked.shape[1]
+        reach = np.zeros((size + 1, len(words), len(self.languages)))
+        reach[0] = 1
+        for start in range(size):
+            key = np.zeros(len(words), dtype=np.uint64)
+            for end in range(start + 1, min(size, start + MAX_PIECE_BYTES) + 1):
+                key = _extended(key, codes[:, end - 1])
+                found, chances = self.table.find(key)
+                reach[end, found] += reach[start, found] * chances
+        return np.log(reach[size])
+
+    def words_log(self, words: Iterable[bytes]) -> tuple[list[bytes], np.ndarray]:
+        """Distinct words in an order of their own, and a row of log probabilities for each."""
+        ordered = sorted(words, key=len)
+        parts = [np.empty((0, len(self.languages)))]
+        for size, same in groupby(ordered, key=len):
+            if size >= SHORT_WORD_BYTES:
+                parts += [self.word_log(w)[None] for w in same]
+                continue
+            group = list(same)
+            parts += [self.equally_long_log(group[k : k + WORDS_AT_ONCE]) for k in range(0, len(group), WORDS_AT_ONCE)]
+        return ordered, np.concatenate(parts)
+
+
+class TextScorer:
+    """Scores texts and remembers the words it has met, up to ``CACHED_WORDS`` and those of one slice."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.logs = np.empty((0, len(self.model.languages)))
+
+    def texts_log(self, texts: Iterable[str]) -> np.ndarray:
+        """Each language's log probability of each whole text."""
+        words = [words_of(t) for t in texts]
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-            self.table.clear()
-        words = words_of(text)
-        for w in set(words).difference(self.known):
-            self.known[w] = len(self.table)
-            self.table.append(self.word_log(w))
-        return np.sum([self.table[self.known[w]] for w in words], axis=0) if words else np.zeros(len(self.languages))
+            self.forget()
+        new, logs = self.model.words_log(set().union(*words).difference(self.known))
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+        self.logs = np.concatenate((self.logs, logs))
+        at = (np.fromiter(map(self.known.__getitem__, w), dtype=np.int64, count=len(w)) for w in words)
+        return np.array([self.logs[rows].sum(axis=0) for rows in at])
 
 
 def piece_counts(docs: DataFrame, ranks: bytes, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -143,16 +198,23 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     """
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
-    def judge(model: LanguageModel, text: str | None) -> tuple[str, float]:
-        if text is None or not model.languages or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
-        log = model.text_log(text)
-        best = int(log.argmax())
-        return model.languages[best], float(1 / np.exp(np.maximum(log - log[best], -700)).sum())
+    def has_letter(text: str | None) -> bool:
+        return text is not None and any(map(str.isalpha, text))
 
     @F.pandas_udf("lang_pred string, lang_score double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([judge(shipped.value, t) for t in texts], columns=["lang_pred", "lang_score"])
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = shipped.value
+        scorer = TextScorer(model)
+        for batch in batches:
+            judged = pd.DataFrame({"lang_pred": UNKNOWN, "lang_score": 0.0}, index=range(len(batch)))
+            texts = pd.DataFrame({"text": batch.array})
+            texts = texts[texts["text"].map(has_letter).astype(bool)] if model.languages else texts[:0]
+            for part in slices(texts, "text"):
+                log = scorer.texts_log(part["text"])
+                best = log.max(axis=1, keepdims=True)
+                judged.loc[part.index, "lang_pred"] = np.array(model.languages, dtype=object)[log.argmax(axis=1)]
+                judged.loc[part.index, "lang_score"] = 1 / np.exp(np.maximum(log - best, -700)).sum(axis=1)
+            yield judged
 
     judged = docs.drop("lang_pred", "lang_score").withColumn("_language", identify(F.col(text)))
     return judged.select("*", "_language.*").drop("_language")

@@ -69,3 +69,5 @@ def test_word_probability_sums_all_segmentations():
     expected = 0.1 * 0.2 * 0.1 + 0.05 * 0.1 + 0.1 * 0.3 + 0.01
     assert np.isclose(model.word_log(b"ab")[0], np.log(expected))
     assert np.isclose(model.word_log(b"b" * 700)[0], np.log(0.1) * 701)
+    ordered, logs = model.words_log([b"ab", b"ba", b"b" * 700, b"a"])
+    assert np.allclose(logs, [model.word_log(w) for w in ordered])
