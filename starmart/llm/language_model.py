@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ DISCOUNTED = 5
 HOT_NGRAMS = 300_000
 START, END = (xxhash.xxh64_intdigest(mark) for mark in (b" start", b" end"))
 MARKERS = 4096
+#: Texts are scored in this many parts, one after the other, so that only one part's n-grams are on disk.
+SCORING_PARTS = 2
 #: Stands for "no history" in the rows that count words.
 NO_HISTORY = 0
 
@@ -206,17 +209,21 @@ def with_scores(docs: DataFrame, model: BackoffModel, key: str = "doc_id", text:
             yield pd.DataFrame({"key": wanted[cold].view(np.int64), "doc": doc[row[cold]], "here": None})
 
     rows = docs.select(F.col(key), F.xxhash64(F.col(key), F.col(text)).alias("doc"), F.col(text).alias("text"))
-    wanted = rows.select("doc", "text").mapInPandas(look_up, f"key long, doc long, here struct<{HERE}>")
     markers = docs.sparkSession.range(MARKERS).select(F.col("id").alias("key"), F.lit(0.0).alias("score"), F.lit(0.0).alias("base"), F.lit(0).alias("known"))
     table = model.ngrams.select("key", "score", "base", "known").union(markers)
-    # Repeated rows add up under one key; dividing by their number gives each its own figures.
-    found = wanted.join(table.hint("shuffle_hash"), "key")
     total = {c: F.sum(F.coalesce(f"here.{c}", F.lit(0))) for c in ("texts", "tokens", "known", "base", "score")}
-    sums = found.groupBy("doc").agg(
-        *(total[c].alias(c) for c in ("texts", "tokens")),
-        *((total[c] + F.sum(table[c])).alias(c) for c in ("known", "base", "score")),
-    )
-    return rows.select(key, "doc").join(sums, "doc").select(
+
+    def sums(part: int) -> DataFrame:
+        texts = rows.where(F.pmod("doc", F.lit(SCORING_PARTS)) == part).select("doc", "text")
+        wanted = texts.mapInPandas(look_up, f"key long, doc long, here struct<{HERE}>")
+        return wanted.join(table.hint("shuffle_hash"), "key").groupBy("doc").agg(
+            *(total[c].alias(c) for c in ("texts", "tokens")),
+            *((total[c] + F.sum(table[c])).alias(c) for c in ("known", "base", "score")),
+        )
+
+    scored = reduce(DataFrame.union, [stored(sums(part)) for part in range(SCORING_PARTS)])
+    # Repeated rows add up under one key; dividing by their number gives each its own figures.
+    return rows.select(key, "doc").join(scored, "doc").select(
         key,
         (F.col("tokens") / F.col("texts")).cast("long").alias("n_tokens"),
         (F.col("known") / F.col("texts")).cast("long").alias("n_known"),
