@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CYCLE = 1_000
-BUCKET_ROWS = 20_000
+BUCKET_ROWS = 2_000
 
 
 def cycle_schedule(shares: dict[str, int]) -> list[tuple[str, int]]:
