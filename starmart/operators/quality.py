@@ -30,7 +30,7 @@ REASON_RULES = "fallo_rango_o_nulo"
 _N = "_sm_copies"
 _OK = "_sm_ok"
 _CHUNK = "_sm_chunk"
-# Surplus copies regenerated per output row batch; larger classes are split in chunks.
+# Surplus copies are regenerated in chunks of this many, spread over tasks.
 COPIES_PER_CHUNK = 10_000
 
 
@@ -90,21 +90,13 @@ class Validation:
     def duplicates(self) -> DataFrame:
         """The surplus copies: a class of ``n`` equal rows gives ``n - 1`` rows."""
         repeated = self.classes.filter(F.col(_N) > 1).withColumn("_sm_extra", F.col(_N) - 1)
-        small = repeated.filter(F.col("_sm_extra") <= COPIES_PER_CHUNK).select(
-            "*", F.explode(F.array_repeat(F.lit(0), F.col("_sm_extra").cast("int"))).alias("_sm_copy")
-        )
-        big = repeated.filter(F.col("_sm_extra") > COPIES_PER_CHUNK)
-        chunks = big.select(
-            "*",
-            F.explode(
-                F.sequence(F.lit(0).cast("long"), F.floor((F.col("_sm_extra") - 1) / COPIES_PER_CHUNK).cast("long"))
-            ).alias(_CHUNK),
-        )
+        last_chunk = F.floor((F.col("_sm_extra") - 1) / COPIES_PER_CHUNK).cast("long")
+        chunks = repeated.withColumn(_CHUNK, F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
         n_parts = int(self.classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         spread = chunks.repartition(n_parts, _CHUNK, *[_q(c) for c in self.group_cols])
         size = F.least(F.lit(COPIES_PER_CHUNK).cast("long"), F.col("_sm_extra") - F.col(_CHUNK) * COPIES_PER_CHUNK)
         copies = spread.select("*", F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_sm_copy"))
-        return self._values(small).unionByName(self._values(copies))
+        return self._values(copies)
 
     @property
     def tagged(self) -> DataFrame:

@@ -309,7 +309,7 @@ def write_sales_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_clean_csv(v.accepted, root, "ventas_limpio.csv")
     write_clean_csv(v.accepted, root, "ventas_limpio.csv")
     v.release()
-    return read_clean_csv(spark, root, "ventas_limpio.csv")
+    return read_clean_csv(spark, root, "ventas_limpio.csv", model.SALES_COLUMNS)
 
 
 def read_sales_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,7 +318,7 @@ def read_sales_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = f"{new_run_dir(spark, 'clean_csv')}/limpio"
     write_clean_csv(v.accepted, root, "ventas_limpio.csv")
     v.release()
-    return read_clean_csv(spark, root, "ventas_limpio.csv")
+    return read_clean_csv(spark, root, "ventas_limpio.csv", model.SALES_COLUMNS)
 
 
 def clean_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:

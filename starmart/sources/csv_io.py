@@ -7,11 +7,12 @@ field and therefore reads back as null, as in any CSV reader.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.sources.dialect import CLEAN_CSV_OPTIONS
-from starmart.sources.store import Warehouse
+from starmart.sources.store import Warehouse, read_or_empty
 
 
 def write_clean_csv(df: DataFrame, root: str, name: str) -> bool:
@@ -27,24 +28,12 @@ def write_clean_csv(df: DataFrame, root: str, name: str) -> bool:
     return True
 
 
-def read_clean_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the current clean CSV table ``name`` with every column as text, no type inference."""
-    return Warehouse(spark, root).table(name)
-
-
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Read any clean-dialect CSV file or folder with every column as text.
+def read_clean_csv(spark: SparkSession, root: str, name: str, columns: Sequence[str]) -> DataFrame:
+    """Read the current clean CSV table ``name`` with every column as text, no type inference.
 
-    ``multiline`` is needed only if values may hold line breaks; it reads each file
-    in one task.
+    A table that was never written, because it had no rows, is empty with ``columns``.
     """
-    return (
-        spark.read.options(**CLEAN_CSV_OPTIONS)
-        .option("inferSchema", "false")
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", str(multiline).lower())
-        .csv(path)
-    )
+    return read_or_empty(Warehouse(spark, root), name, ", ".join(f"`{c}` string" for c in columns))
 
 
 def spreadsheet_field(c: Column) -> Column:

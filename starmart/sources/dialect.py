@@ -1,4 +1,7 @@
-"""The clean CSV dialect: comma, header, quotes doubled, padding kept, empty text as an empty field."""
+"""The clean CSV dialect: comma, header, quotes doubled, padding kept, empty text as an empty field.
+
+Values may hold line breaks, so a file is read by one task; files are kept small for that.
+"""
 
 CLEAN_CSV_OPTIONS = {
     "header": "true",
@@ -10,4 +13,6 @@ CLEAN_CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": "",
     "encoding": "UTF-8",
+    "multiLine": "true",
+    "maxRecordsPerFile": "1000000",
 }

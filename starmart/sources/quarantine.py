@@ -35,8 +35,12 @@ def write_rejects(rejects: DataFrame, root: str, source: str, run_id: str, run_t
 
 
 def read_rejects(spark: SparkSession, root: str, columns: list[str], run_id: str | None = None) -> DataFrame:
-    """Read the quarantine back (one run when ``run_id`` is given), ``columns`` then motivo, archivo, run_ts."""
-    df = spark.read.parquet(root)
+    """Read the quarantine back (one run when ``run_id`` is given), ``columns`` then motivo, archivo, run_ts.
+
+    Quarantined columns are text. Where nothing was rejected there are no rows.
+    """
+    schema = ", ".join([*(f"`{c}` string" for c in columns), "run_ts timestamp, archivo string, motivo string, run_id string"])
+    df = spark.read.schema(schema).parquet(root)
     if run_id is not None:
         df = df.filter(F.col("run_id") == run_id)
     return df.select(*[F.col(f"`{c}`") for c in columns], "motivo", "archivo", "run_ts")

@@ -235,15 +235,18 @@ def test_spreadsheet_fields(spark):
 
 
 def test_clean_csv_round_trip(spark):
-    # Values are made up to exercise quoting, padding, accents and empty text.
-    rows = [("007", " padded ", 'quo"te', "a,b;c"), ("1.0", "José", "", None)]
+    # Values are made up to exercise quoting, padding, accents, line breaks and empty text.
+    broken = [("2", "one\ntwo", 'a "b"\n\n,c', "end\n"), ("3", "one\r\ntwo", "x\ry", "\n")]
+    rows = [("007", " padded ", 'quo"te', "a,b;c"), ("1.0", "José", "", None), *broken]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string")
     root = f"{new_run_dir(spark, 'csv-test')}/clean"
     assert write_clean_csv(df, root, "t.csv")
     assert write_clean_csv(df, root, "t.csv")
-    back = sorted(tuple(r) for r in read_clean_csv(spark, root, "t.csv").collect())
-    assert back == sorted([("007", " padded ", 'quo"te', "a,b;c"), ("1.0", "José", None, None)])
+    back = sorted(tuple(r) for r in read_clean_csv(spark, root, "t.csv", df.columns).collect())
+    assert back == sorted([("007", " padded ", 'quo"te', "a,b;c"), ("1.0", "José", None, None), *broken])
     assert not write_clean_csv(df.limit(0), root, "empty.csv")
+    empty = read_clean_csv(spark, root, "empty.csv", df.columns)
+    assert empty.columns == df.columns and empty.count() == 0
 
 
 def test_store_replace_and_failed_commit_keeps_previous(spark):
@@ -282,6 +285,8 @@ def test_quarantine_appends_runs(spark):
     assert read_rejects(spark, root, ["id_venta"]).count() == 3
     one = read_rejects(spark, root, ["id_venta"], "run-b").collect()
     assert [tuple(r) for r in one] == [("1", "duplicados", "ventas", dt.datetime(2026, 2, 9, 11))]
+    write_rejects(df.limit(0), f"{root}-empty", "ventas", "run-c", dt.datetime(2026, 2, 9, 12))
+    assert read_rejects(spark, f"{root}-empty", ["id_venta"], "run-c").count() == 0
 
 
 def test_merge_keeps_changed_rows_and_fills_missing_columns(spark):
