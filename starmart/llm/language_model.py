@@ -1,9 +1,8 @@
 """A Katz backoff bigram model: counted, normalised and evaluated as tables of n-grams.
 
-Counts are discounted by Good-Turing. A bigram seen at least twice in training has its own
-probability; for any other, the next word is predicted from the shorter history, weighted so
-that each history's probabilities add up to exactly 1. (Bigrams seen once count as unseen, as
-Katz proposed.) A token's log probability is thus
+Counts are discounted by Good-Turing. Every bigram seen in training has its own probability;
+for any other, the next word is predicted from the shorter history, weighted so that each
+history's probabilities add up to exactly 1. A token's log probability is thus
 
     log P(w | h) = value(h w)  if the bigram is in the model,  else  log weight(h) + log P(w)
 
@@ -22,7 +21,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.common import discard, slices, stored
@@ -109,28 +108,27 @@ def _count(batches):
 def train(texts: DataFrame) -> BackoffModel:
     """Count and normalise the model from all rows of column ``text``; null texts are empty."""
     counted = texts.select("text").mapInPandas(_count, "h long, w long, n long").groupBy("h", "w").agg(F.sum("n").alias("n"))
-    is_word, once = F.col("h") == NO_HISTORY, Observation()
-    counted = counted.observe(once, F.count_if(~is_word & (F.col("n") == 1)).alias("pairs"))
-    counted = stored(counted.where(is_word | (F.col("n") > 1)))
-    pairs, counts = counted.where(~is_word), counted.where(is_word).select("w", F.col("n").alias("c"))
+    counted, is_word = stored(counted), F.col("h") == NO_HISTORY
+    pairs, counts = counted.where(~is_word), stored(counted.where(is_word).select("w", F.col("n").alias("c")))
     tokens, words = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     texts_learned = counts.where(F.col("w") == _signed(END)).select("c").first()
 
-    def factor(table: DataFrame, count: str, more: dict[int, int]) -> tuple[Column, list[float], dict[int, int]]:
+    def factor(table: DataFrame, count: str) -> tuple[Column, list[float], dict[int, int]]:
         few = table.where(F.col(count) <= DISCOUNTED + 1).groupBy(count).count().collect()
-        frequency = {r[0]: r[1] for r in few} | more
+        frequency = {r[0]: r[1] for r in few}
         factors = discounts(frequency)
         listed = F.array(*map(F.lit, factors))
         return F.when(F.col(count) <= DISCOUNTED, listed[F.col(count).cast("int")]).otherwise(1.0), factors, frequency
 
     # One event more than counted keeps some probability for what was never seen.
-    keep, factors, frequency = factor(counts, "c", {})
+    keep, factors, frequency = factor(counts, "c")
     unseen = (1 + sum(frequency.get(r, 0) * r * (1 - factors[r]) for r in range(1, DISCOUNTED + 1))) / (tokens + 1)
     unigrams = counts.withColumn("p", keep * F.col("c") / (tokens + 1))
 
-    keep, _, _ = factor(pairs, "n", {1: once.get["pairs"]})
+    keep, _, _ = factor(pairs, "n")
     seen = pairs.withColumn("kept", keep * F.col("n")).join(unigrams.select("w", "p"), "w")
     seen = stored(seen.select("h", "w", "kept", "p"))
+    discard(counted)
     totals = counts.select(F.col("w").alias("h"), "c").union(
         texts.sparkSession.createDataFrame([(_signed(START), texts_learned[0] if texts_learned else 0)], "h long, c long")
     )
@@ -151,7 +149,7 @@ def train(texts: DataFrame) -> BackoffModel:
     )
     start = weights.where(F.col("h") == _signed(START)).select("weight").first()
     ngrams = stored(single.union(bigrams))
-    for table in (counted, seen, weights):
+    for table in (counts, seen, weights):
         discard(table)
     return BackoffModel(ngrams, tokens, words, math.log10(unseen), start[0] if start else 0.0)
 

@@ -30,7 +30,7 @@ class Plain:
         return 1 - sum(map(self.word, self.one))
 
     def next(self, h, w):
-        seen = {b: c for (a, b), c in self.two.items() if a == h and c > 1}
+        seen = {b: c for (a, b), c in self.two.items() if a == h}
         own = {b: (self.d2[c] if c <= DISCOUNTED else 1) * c / (self.after[h] + 1) for b, c in seen.items()}
         if w in own:
             return own[w]
