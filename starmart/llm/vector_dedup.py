@@ -1,11 +1,12 @@
 """Near-duplicate vectors by spherical-cap filters.
 
-A filter is a direction, and a vector passes it when it lies in the cap around it. Directions
-form a random product code: each is a pair of short codewords, one for each half of the
-(randomly rotated) coordinates. So a vector's filters are listed from two short score lists,
-without trying all pairs. Close vectors share filters almost surely; vectors are joined on
-them, and every cosine is then verified. The code grows with the table, which keeps the number
-of vectors that pass a filter about constant.
+A filter is a direction, and a vector passes those nearest to it. Directions form random
+product codes: each is a pair of short codewords, one for each half of the (randomly rotated)
+coordinates. So a vector's filters are listed from two short score lists, without trying all
+pairs. Every vector passes the same number of filters in each of several independent codes, so
+close vectors share one almost surely; vectors are joined on them, and every cosine is then
+verified. The codes grow with the table, which keeps the number of vectors that pass a filter
+about constant.
 """
 
 from __future__ import annotations
@@ -20,49 +21,51 @@ from pyspark.sql import functions as F
 
 from starmart.llm.common import connected_components, stored
 
-FILTERS_PER_VECTOR = 20
+CODES = 4
+FILTERS_PER_CODE = 10
 VECTORS_PER_FILTER = 200
+LEAST_DIMS = 16
 CHUNK = 1_000
 GROUP_ROWS = 20_000
 
 
+def code_size(vectors: int) -> int:
+    """Codewords for each half, so that a filter gets about ``VECTORS_PER_FILTER`` of ``vectors``."""
+    return max(8, math.ceil(math.sqrt(vectors * FILTERS_PER_CODE / VECTORS_PER_FILTER)))
+
+
 @dataclass(frozen=True)
 class CapFilters:
-    """A product code of ``size`` x ``size`` directions; about ``per_vector`` of them catch a vector."""
+    """Independent product codes of ``size`` x ``size`` directions; each gives a vector its ``per_code`` nearest."""
 
     size: int
-    per_vector: int = FILTERS_PER_VECTOR
+    codes: int = CODES
+    per_code: int = FILTERS_PER_CODE
     seed: int = 11
 
-    def codes(self, dims: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-        """Rotation, both codebooks and the score from which on a vector passes."""
-        rng = np.random.default_rng((self.seed, dims))
+    def directions(self, dims: int, code: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rotation and both codebooks of one code."""
+        rng = np.random.default_rng((self.seed, code, dims))
         rotation = np.linalg.qr(rng.normal(size=(dims, dims)))[0]
         halves = [rng.normal(size=(self.size, d)) for d in (dims - dims // 2, dims // 2)]
-        halves = [h / np.maximum(np.linalg.norm(h, axis=1, keepdims=True), 1e-300) for h in halves]
-        # The share of the sphere in a cap, by its height; the code's directions have length sqrt(2).
-        height = np.linspace(-1, 1, 20_001)
-        density = np.maximum(1 - height**2, 0) ** ((dims - 3) / 2) if dims > 3 else np.ones_like(height)
-        above = np.cumsum(density[::-1])[::-1] / density.sum()
-        share = min(1.0, self.per_vector / self.size**2)
-        return rotation, *halves, math.sqrt(2) * float(height[np.searchsorted(-above, -share)])
-
-    def passed(self, units: np.ndarray) -> list[np.ndarray]:
-        """The filters that each row of ``units`` passes, in rising order."""
-        dims = units.shape[1]
-        rotation, left, right, least = self.codes(dims)
-        turned = units @ rotation
-        first, second = turned[:, : dims - dims // 2] @ left.T, turned[:, dims - dims // 2 :] @ right.T
-        found = []
-        for a, b in zip(first, second, strict=True):
-            order = np.argsort(-b)
-            reach = np.searchsorted(-b[order], a - least, side="right")
-            rows = np.repeat(np.arange(self.size), reach)
-            columns = order[np.concatenate([np.arange(r) for r in reach])] if reach.any() else order[:0]
-            codes = np.sort(rows * self.size + columns)
-            # A vector outside all caps goes to the nearest one.
-            found.append(codes if len(codes) else np.array([int(a.argmax()) * self.size + int(b.argmax())]))
-        return found
+        return rotation, *(h / np.linalg.norm(h, axis=1, keepdims=True) for h in halves)
+
+    def passed(self, units: np.ndarray) -> np.ndarray:
+        """The filters of each row of ``units``, in rising order."""
+        # Short vectors are rotated into more dimensions, where directions differ enough.
+        dims = max(units.shape[1], LEAST_DIMS)
+        few, found = min(self.per_code, self.size), []
+        for code in range(self.codes):
+            rotation, left, right = self.directions(dims, code)
+            turned = units @ rotation[: units.shape[1]]
+            first, second = turned[:, : dims - dims // 2] @ left.T, turned[:, dims - dims // 2 :] @ right.T
+            # The best sums are made of the best scores of each half.
+            rows, columns = (np.argpartition(-half, few - 1, axis=1)[:, :few] for half in (first, second))
+            sums = np.take_along_axis(first, rows, 1)[:, :, None] + np.take_along_axis(second, columns, 1)[:, None]
+            best = np.argpartition(-sums.reshape(len(units), -1), self.per_code - 1, axis=1)[:, : self.per_code]
+            row, column = np.take_along_axis(rows, best // few, 1), np.take_along_axis(columns, best % few, 1)
+            found.append((code * self.size + row) * self.size + column)
+        return np.sort(np.concatenate(found, axis=1), axis=1)
 
 
 def units_of(vectors: pd.Series) -> np.ndarray:
@@ -127,7 +130,7 @@ def near_duplicates(
         rows.where("node is not null").groupBy("node", "label", "vector").agg(F.count("*").alias("copies"), F.min("id").alias("first"))
     )
     largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    filters = CapFilters(max(8, math.ceil(math.sqrt(largest * FILTERS_PER_VECTOR / VECTORS_PER_FILTER))))
+    filters = CapFilters(code_size(largest))
 
     numbers = vectors.schema[vector].dataType.simpleString()
 
@@ -135,7 +138,7 @@ def near_duplicates(
         for batch in batches:
             batch["dims"] = batch["vector"].map(len)
             for _, same in batch.groupby("dims"):
-                yield same.assign(filters=filters.passed(units_of(same["vector"])))
+                yield same.assign(filters=list(filters.passed(units_of(same["vector"]))))
 
     passing = distinct.select("node", "label", "vector", "copies").mapInPandas(
         decode, f"node long, label string, vector {numbers}, copies long, dims int, filters array<long>"
@@ -146,7 +149,7 @@ def near_duplicates(
     sizes = cells.groupBy("label", "dims", "code").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
     cells = cells.join(sizes.where("chunks > 1"), ["label", "dims", "code"], "left").fillna(1, "chunks")
     cells = cells.withColumn("own", F.pmod("node", "chunks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    groups = max(1, passing.count() * FILTERS_PER_VECTOR // GROUP_ROWS)
+    groups = max(1, passing.count() * CODES * FILTERS_PER_CODE // GROUP_ROWS)
     cell = ["label", "dims", "code", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
     cells = cells.select(*cell, "node", "vector", "copies", "filters", "own")
     cells = cells.withColumn("part", F.pmod(F.xxhash64("label", "dims", "code", "low", "high"), F.lit(groups)))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from starmart.llm import vector_dedup
-from starmart.llm.vector_dedup import near_duplicates
+from starmart.llm.vector_dedup import CapFilters, code_size, near_duplicates
 
 
 def brute_force(rows, least):
@@ -46,6 +46,19 @@ def test_links_equal_all_pairs(spark, monkeypatch, chunk):
     assert got == brute_force(rows, 0.93)
 
 
+@pytest.mark.parametrize("vectors", [10_000, 1_000_000, 100_000_000])
+def test_close_vectors_meet_in_large_tables(vectors):
+    rng = np.random.default_rng(8)
+    one, other = rng.normal(size=(2, 2_000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    filters = CapFilters(code_size(vectors))
+    pairs = zip(filters.passed(one), filters.passed(0.93 * one + np.sqrt(1 - 0.93**2) * other), strict=True)
+    missed = sum(not set(a) & set(b) for a, b in pairs)
+    assert missed <= 2
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, embedding array<float>, label int, node string")
     assert near_duplicates(table).count() == 0
