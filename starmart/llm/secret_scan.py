@@ -19,12 +19,16 @@ MASK = "[SECRET]"
 
 @dataclass(frozen=True)
 class SecretKind:
-    """``group`` of ``pattern`` is the secret value; shorter ones than ``min_chars`` are dropped."""
+    """``group`` of ``pattern`` is the secret value; shorter ones than ``min_chars`` are dropped.
+
+    What matches ``layout`` is taken out of the value, so that copies in another layout are equal.
+    """
 
     name: str
     pattern: str
     group: int = 0
     min_chars: int = 1
+    layout: str = ""
 
 
 #: Assigned values, cloud access keys and long hexadecimal strings are always reported.
@@ -38,13 +42,27 @@ BASE_KINDS = (
     SecretKind("access", r"AKIA[A-Z0-9]{16,}"),
     SecretKind("hex", r"[0-9a-f]{24,}"),
 )
-#: Tokens with a vendor's own form: code hosts, chat, signed web tokens, private keys. Reported unless widely copied.
+#: Tokens with a vendor's own form: code hosts, chat, signed web tokens. Reported unless widely copied.
 VENDOR_KIND = SecretKind(
     "vendor",
     r"gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}"
-    r"|eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+|-----BEGIN [A-Z ]*PRIVATE KEY-----",
+    r"|eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+",
+)
+#: Whole private keys, known by their body; reported like vendor tokens. Without an end mark, a key ends with its
+#: header fields and base64 lines. Line breaks may be escaped, as in JSON.
+KEY_KIND = SecretKind(
+    VENDOR_KIND.name,
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"([^-]*+(?:-(?!----)[^-]*+)*+(?=-----END [A-Z ]*PRIVATE KEY-----)"
+    r"|(?:(?:[\r\n]|\\[rn])++[A-Z][A-Za-z-]++:\x20[^\r\n\\]*+)*+"
+    r"(?:(?:(?:\\[rn]|[\s\"'+,])*+[A-Za-z0-9+/]{20,}+=*+)++"
+    r"(?:(?:[\r\n]|\\[rn])++\x20*+[A-Za-z0-9+/]++=*+(?=\x20*+(?:[\r\n\"'\\]|\z)))?+)?+)"
+    r"(?:-----END [A-Z ]*PRIVATE KEY-----)?+",
+    group=1,
+    min_chars=0,
+    layout=r"\\[rn]|[\s\"'+,]",
 )
-KINDS = (*BASE_KINDS, VENDOR_KIND)
+KINDS = (*BASE_KINDS, VENDOR_KIND, KEY_KIND)
 
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
@@ -62,6 +80,8 @@ def kind_spans(text: Column, kind: SecretKind, rank: int) -> Column:
         begin = state["at"] + piece["gap"]
         end = begin + F.coalesce(F.length(piece["found"]), F.lit(0))
         value = F.regexp_extract(piece["found"], kind.pattern, kind.group)
+        if kind.layout:
+            value = F.regexp_replace(value, kind.layout, "")
         span = F.struct(
             begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"), value.alias("value")
         )

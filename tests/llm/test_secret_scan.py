@@ -46,3 +46,25 @@ def test_copied_examples_are_not_live(spark):
     assert by_id[9].t == "[SECRET] and [SECRET]"
     assert (by_id[None].l, by_id[None].t, by_id[11].t) == ("", None, "")
     assert scan(docs.limit(0)).count() == 0
+
+
+def test_private_keys_are_whole_and_known_by_their_body(spark):
+    # These keys are random letters, made up for the test.
+    rng = random.Random(6)
+
+    def made_up_lines():
+        return ["".join(rng.choices("ABCxyz019+/", k=n)) for n in (64, 64, 64, 18)]
+
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    own = ["\n".join([begin, *made_up_lines(), end]) for _ in range(4)]
+    copied = [begin, *made_up_lines(), end]
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    texts = [f"mine: {key} so" for key in own]
+    texts += [f"copy {glue.join(copied)} so" for glue in ("\n", "\r\n", "\\n")]
+    texts += ["\n".join(["cut", begin, *fields, *made_up_lines(), "The text goes on"]), begin + " -a" * 100_000]
+    docs = spark.createDataFrame([(i, t, f"owner{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = scan(docs).select("doc_id", masked(F.col("text"), F.col("secrets")).alias("t"))
+    got = [r.t for r in found.orderBy("doc_id").collect()]
+    assert got[:4] == ["mine: [SECRET] so"] * 4
+    assert got[4:7] == texts[4:7]
+    assert got[7:] == ["cut\n[SECRET]\nThe text goes on", "[SECRET]" + " -a" * 100_000]
