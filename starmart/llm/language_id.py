@@ -24,11 +24,11 @@ UNKNOWN = "und"
 TRAINING_ROWS = 1_500
 TRAINING_MAX_CHARS = 20_000
 SMOOTHING = 0.05
-MAX_PIECE_BYTES = 12
 SHORT_WORD_BYTES = 24
 CACHED_WORDS = 400_000
 WORDS_AT_ONCE = 20_000
 
+_WHITESPACE = b" \t\n\r\v\f"
 _CODES = np.random.default_rng(5).integers(0, 1 << 64, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_SHIFT = np.uint64(44)
@@ -47,12 +47,13 @@ class PieceTable:
     """Pieces by 64-bit keys, so that many words look theirs up at once."""
 
     def __init__(self, pieces: dict[bytes, np.ndarray]):
-        matrix = np.zeros((len(pieces), MAX_PIECE_BYTES), dtype=np.uint8)
         sizes = np.array([len(p) for p in pieces])
+        self.sizes = set(sizes.tolist())
+        matrix = np.zeros((len(pieces), max(self.sizes)), dtype=np.uint8)
         for row, piece in zip(matrix, pieces, strict=True):
             row[: len(piece)] = list(piece)
         keys = np.zeros(len(pieces), dtype=np.uint64)
-        for at in range(MAX_PIECE_BYTES):
+        for at in range(max(self.sizes)):
             keys = np.where(at < sizes, _extended(keys, _CODES[matrix[:, at]]), keys)
         order = np.argsort(keys)
         self.keys, self.chances = keys[order], np.stack(list(pieces.values()))[order]
@@ -78,24 +79,26 @@ class LanguageModel:
     def table(self) -> PieceTable:
         return PieceTable(self.pieces)
 
+    @cached_property
+    def piece_logs(self) -> dict[bytes, np.ndarray]:
+        return dict(zip(self.pieces, np.log(np.stack(list(self.pieces.values()))), strict=True))
+
     def word_log(self, word: bytes) -> np.ndarray:
         """Each language's log probability of a word after a space, over all its segmentations."""
-        marked, find = b" " + word, self.pieces.get
-        reach = [np.ones(len(self.languages))]
-        shift = np.zeros(len(self.languages))
+        marked, find, sizes = b" " + word, self.piece_logs.get, sorted(self.table.sizes)
+        # In logarithms, as long words would underflow.
+        reach = [np.zeros(len(self.languages))]
+        unreached = np.full(len(self.languages), -np.inf)
         for end in range(1, len(marked) + 1):
-            total = np.zeros(len(self.languages))
-            for start in range(max(0, end - MAX_PIECE_BYTES), end):
-                piece = find(marked[start:end])
+            ways = []
+            for size in sizes:
+                if size > end:
+                    break
+                piece = find(marked[end - size : end])
                 if piece is not None:
-                    total += reach[start] * piece
-            reach.append(total)
-            if end % 32 == 0:
-                # Long words would underflow: carry a common factor of the reachable prefixes aside.
-                scale = np.max(reach[-MAX_PIECE_BYTES:], axis=0)
-                reach[-MAX_PIECE_BYTES:] = [r / scale for r in reach[-MAX_PIECE_BYTES:]]
-                shift += np.log(scale)
-        return np.log(reach[-1]) + shift
+                    ways.append(reach[end - size] + piece)
+            reach.append(ways[0] if len(ways) == 1 else np.logaddexp.reduce(ways) if ways else unreached)
+        return reach[-1]
 
     def equally_long_log(self, words: list[bytes]) -> np.ndarray:
         """The same for many words of one length, too short to underflow."""
@@ -105,8 +108,10 @@ class LanguageModel:
         reach[0] = 1
         for start in range(size):
             key = np.zeros(len(words), dtype=np.uint64)
-            for end in range(start + 1, min(size, start + MAX_PIECE_BYTES) + 1):
+            for end in range(start + 1, min(size, start + max(self.table.sizes)) + 1):
                 key = _extended(key, codes[:, end - 1])
+                if end - start not in self.table.sizes:
+                    continue
                 found, chances = self.table.find(key)
                 reach[end, found] += reach[start, found] * chances
         return np.log(reach[size])
@@ -186,7 +191,8 @@ def train(docs: DataFrame, ranks: bytes, rows: int = TRAINING_ROWS, text: str =
     counts[found["piece"].to_numpy(dtype=np.int64), column.to_numpy(dtype=np.int64)] += found["n"].to_numpy()
     chances = counts / counts.sum(axis=0)
     tokens = ((encoding.decode_single_token_bytes(k), k) for k in range(encoding.n_vocab))
-    return LanguageModel(languages, {t: chances[k] for t, k in tokens if len(t) <= MAX_PIECE_BYTES})
+    # Words hold no whitespace, but for the space before them.
+    return LanguageModel(languages, {t: chances[k] for t, k in tokens if t[1:].translate(None, _WHITESPACE) == t[1:]})
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:

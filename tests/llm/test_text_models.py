@@ -71,3 +71,15 @@ def test_word_probability_sums_all_segmentations():
     assert np.isclose(model.word_log(b"b" * 700)[0], np.log(0.1) * 701)
     ordered, logs = model.words_log([b"ab", b"ba", b"b" * 700, b"a"])
     assert np.allclose(logs, [model.word_log(w) for w in ordered])
+
+
+def test_long_pieces_count(spark):
+    import numpy as np
+
+    singles = {bytes([b]): np.array([0.01]) for b in range(256)}
+    model = language_id.LanguageModel(["x"], singles | {b" international": np.array([0.2])})
+    for word in (b"international", b"international" * 2):
+        log = np.log(0.2 + 0.01**14) + (len(word) - 13) * np.log(0.01)
+        assert np.isclose(model.word_log(word)[0], log) and np.isclose(model.words_log([word])[1][0, 0], log)
+    docs = spark.createDataFrame([("international news", "en")], "text string, lang string")
+    assert b" international" in language_id.train(docs, read_ranks()).pieces
