@@ -6,6 +6,7 @@ Each takes the session and the folder and covers the whole table.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +20,18 @@ from starmart.llm import (
     secret_scan,
     simhash_dedup,
     substring_dedup,
+    token_files,
     toxicity,
     vector_dedup,
+    word_bpe,
 )
 from starmart.llm.common import is_held_out
+from starmart.session import ensure_checkpoint_dir
 
 TOXIC_FROM = 0.3
 BLOCK_CHARS = 100_000
+#: Follows each document's ids in the token files.
+END_ID = 1
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -130,3 +136,12 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out), ranks)
     judged = language_id.with_language(docs.select("doc_id", "text"), model)
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's ids lie in the compressed token files, with a checksum of what was read back."""
+    files = f"{ensure_checkpoint_dir(spark).rstrip('/')}/token-files/{uuid.uuid4().hex}"
+    encoder = word_bpe.encoder(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID)
+    token_files.write_tokens(token_files.in_order(read(spark, folder, "documents").select("doc_id", "text"), "doc_id"), encoder, files)
+    found = token_files.read_tokens(spark, files)
+    return found.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
