@@ -20,6 +20,7 @@ from starmart.llm import (
     secret_scan,
     simhash_dedup,
     substring_dedup,
+    token_alignment,
     token_files,
     toxicity,
     vector_dedup,
@@ -145,3 +146,17 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_tokens(token_files.in_order(read(spark, folder, "documents").select("doc_id", "text"), "doc_id"), encoder, files)
     found = token_files.read_tokens(spark, files)
     return found.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer group and link in each document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    with open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = token_alignment.align(read(spark, folder, "documents").select("doc_id", "text"), definition, model)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    digests = aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links")
+    counted = token_alignment.with_link_counts(digests, token_alignment.vocabulary_size(model))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

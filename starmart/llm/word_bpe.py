@@ -18,19 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from starmart.llm.common import picked
+
 WORDS_A_CALL = 1_000
 #: What the vocabulary adds to the last token of a run of letters.
 WORD_END = "</w>"
 LETTERS_FIRST = r"^(?P<letters>\pL+)(?P<rest>[[:punct:]]*)$"
 
 
-def picked(ids: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The ids of the ``wanted`` entries, one after the other; entry ``i`` has ``sizes[i]`` of ``ids``."""
-    taken = sizes[wanted]
-    first = np.cumsum(sizes) - sizes
-    return ids[np.repeat(first[wanted] - np.cumsum(taken) + taken, taken) + np.arange(taken.sum())]
-
-
 class WordEncoder:
     """Encodes texts with the tokenizer whose JSON definition is ``definition``; ``end`` follows each text's ids."""
 
