@@ -51,10 +51,10 @@ def slices(batch: pd.DataFrame, text: str, chars: int = 4_000_000) -> Iterator[p
         yield rows
 
 
-def picked(ids: np.ndarray, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The ids of the ``wanted`` entries, one after the other; entry ``i`` has ``sizes[i]`` of ``ids``."""
+def picked(ids: np.ndarray, sizes: np.ndarray, wanted: np.ndarray, first: np.ndarray | None = None) -> np.ndarray:
+    """The ids of the ``wanted`` entries, one after the other; entry ``i`` has ``sizes[i]`` of ``ids``, from ``first[i]`` on."""
     taken = sizes[wanted]
-    first = np.cumsum(sizes) - sizes
+    first = np.cumsum(sizes) - sizes if first is None else first
     return ids[np.repeat(first[wanted] - np.cumsum(taken) + taken, taken) + np.arange(taken.sum())]
 
 

@@ -9,6 +9,7 @@ inflected words share n-grams with known ones and so score like them.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,11 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.common import picked
+
 WINDOW_WORDS = 8
 BUCKETS = 1 << 17
 NGRAMS = (3, 4, 5)
 TRAINING_ROWS = 8_000
-TRAINING_MAX_CHARS = 20_000
 CACHED_WORDS = 200_000
 MIN_TEXTS = 5
 DECAY = 1e-5
@@ -73,13 +75,20 @@ def train(texts: Sequence[str], toxic: Sequence[int], dims: int = 8, steps: int
     if not len(docs) or labels.min() == labels.max():
         share = labels.mean() if len(docs) else 0.0
         return ToxicityModel(np.zeros(BUCKETS), float(np.log((share + 0.01) / (1.01 - share))))
-    bags = [np.array(subwords(w)) for w in ids]
-    sizes = np.array([len(b) for b in bags])
-    grams, word_of = np.concatenate(bags), np.repeat(np.arange(len(bags)), sizes)
+    sizes = np.zeros(len(ids), dtype=np.int64)
+    grams = array("i")
+    for k, word in enumerate(ids):
+        found = subwords(word)
+        sizes[k] = len(found)
+        grams.extend(found)
+    grams, starts = np.array(grams), np.cumsum(sizes) - sizes
     # An n-gram that few texts hold says more about them than about its class.
-    held = [np.unique(np.concatenate([bags[w] for w in np.unique(d)])) if len(d) else d for d in docs]
-    texts_with = np.bincount(np.concatenate(held), minlength=BUCKETS)
-    toxic_with = np.bincount(np.concatenate([h for h, y in zip(held, labels, strict=True) if y]), minlength=BUCKETS)
+    texts_with, toxic_with = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for doc, label in zip(docs, labels, strict=True):
+        if len(doc):
+            held = np.unique(picked(grams, sizes, np.unique(doc), starts))
+            texts_with[held] += 1
+            toxic_with[held] += label
     expected = texts_with * labels.mean()
     common = (texts_with >= MIN_TEXTS).astype(float)
     # Start from n-grams that toxic texts hold far more often than chance, so that the first worst windows are sensible.
@@ -95,8 +104,8 @@ def train(texts: Sequence[str], toxic: Sequence[int], dims: int = 8, steps: int
         embeddings, weights, bias = params
         direction = weights[:, 1] - weights[:, 0]
         shares = embeddings @ direction * common
-        word_scores = np.bincount(word_of, shares[grams], len(bags)) / sizes
-        word_pull = np.zeros(len(bags))
+        word_scores = np.add.reduceat(shares[grams], starts) / sizes
+        word_pull = np.zeros(len(ids))
         logits = np.empty(len(docs))
         worst = []
         for k, doc in enumerate(docs):
@@ -106,7 +115,7 @@ def train(texts: Sequence[str], toxic: Sequence[int], dims: int = 8, steps: int
             worst.append(doc[at : at + WINDOW_WORDS])
         error = (1 / (1 + np.exp(-np.clip(logits, -40, 40))) - labels) / len(docs)
         np.add.at(word_pull, np.concatenate(worst), np.repeat(error, [len(w) for w in worst]) / WINDOW_WORDS)
-        gram_pull = np.bincount(grams, (word_pull / sizes)[word_of], BUCKETS) * common
+        gram_pull = np.bincount(grams, np.repeat(word_pull / sizes, sizes), BUCKETS) * common
         toward = embeddings.T @ gram_pull
         gradients = [
             np.outer(gram_pull, direction) + DECAY * embeddings,
@@ -124,8 +133,8 @@ def train(texts: Sequence[str], toxic: Sequence[int], dims: int = 8, steps: int
 def training_rows(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> pd.DataFrame:
     """At most about ``rows`` labelled texts, half of them toxic where there are so many.
 
-    ``labels`` has ``doc_id`` and ``toxic``; null labels, null texts and texts over
-    ``TRAINING_MAX_CHARS`` are not learned from.
+    ``labels`` has ``doc_id`` and ``toxic``; null labels and null texts are not
+    learned from.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().distinct()
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -133,7 +142,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     wanted = F.lit(False)
     for value, count in counts.items():
         wanted |= (F.col("toxic") == value) & (spread < int(1_000_000 * min(1.0, rows / 2 / count)))
-    texts = docs.select("doc_id", F.col("text").alias("text")).where(F.length("text") <= TRAINING_MAX_CHARS)
+    texts = docs.select("doc_id", F.col("text").alias("text")).where(F.col("text").isNotNull())
     return texts.join(F.broadcast(known.where(wanted)), "doc_id").select("text", "toxic").toPandas()
 
 
