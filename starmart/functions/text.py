@@ -9,6 +9,7 @@ a vectorised pandas UDF is used for that small job.
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column
@@ -44,13 +45,6 @@ def strip_outer_whitespace(c: Column) -> Column:
     return F.regexp_replace(c, OUTER_WHITESPACE, "")
 
 
-def fold_accents_py(text: str | None) -> str | None:
-    """NFKD-decompose and drop combining marks (``Método`` -> ``Metodo``)."""
-    if text is None:
-        return None
-    return "".join(ch for ch in unicodedata.normalize("NFKD", text) if not unicodedata.combining(ch))
-
-
 def _accent_folding_udf():
     # Defined in a closure so that the function travels to the Python workers by
     # value; executors need pandas but not this package.
@@ -68,19 +62,6 @@ def _accent_folding_udf():
 fold_accents = _accent_folding_udf()
 
 
-def normalized_header(c: Column) -> Column:
-    """Clean a raw header name into a column name.
-
-    In order: repair the encoding, remove every U+FEFF, lower-case, strip outer
-    white space, decompose and drop accents, then turn each space and each hyphen
-    into ``_``. Runs of ``_`` are kept and other punctuation stays
-    (``Método-Pago`` -> ``metodo_pago``, ``a - b`` -> ``a___b``, ``Cant.`` -> ``cant.``).
-    """
-    name = F.lower(F.replace(repair_text(c), F.lit(BOM), F.lit("")))
-    name = fold_accents(strip_outer_whitespace(name))
-    return F.translate(name, " -", "__")
-
-
 # Alias list for sales headers, applied as substring replacements in this order after
 # lower-casing and stripping: three spellings of the payment-method column (plain
 # accented, and two mojibake forms) and a garbled byte-order mark before the sale id.
@@ -92,9 +73,26 @@ HEADER_ALIASES: list[tuple[str, str]] = [
 ]
 
 
-def aliased_header(c: Column, aliases: list[tuple[str, str]] | None = None) -> Column:
-    """Lower-case and strip a header name, then apply the alias substitutions in order."""
-    name = strip_outer_whitespace(F.lower(c))
-    for old, new in aliases if aliases is not None else HEADER_ALIASES:
+def replaced(name: Column, aliases: Sequence[tuple[str, str]]) -> Column:
+    """Apply substring replacements in order."""
+    for old, new in aliases:
         name = F.replace(name, F.lit(old), F.lit(new))
     return name
+
+
+def normalized_header(c: Column, aliases: Sequence[tuple[str, str]] = ()) -> Column:
+    """Clean a raw header name into a column name.
+
+    In order: repair the encoding, remove every U+FEFF, lower-case, replace ``aliases``, strip
+    outer white space, decompose and drop accents, then turn each space and each hyphen
+    into ``_``. Runs of ``_`` are kept and other punctuation stays
+    (``Método-Pago`` -> ``metodo_pago``, ``a - b`` -> ``a___b``, ``Cant.`` -> ``cant.``).
+    """
+    name = replaced(F.lower(F.replace(repair_text(c), F.lit(BOM), F.lit(""))), aliases)
+    name = fold_accents(strip_outer_whitespace(name))
+    return F.translate(name, " -", "__")
+
+
+def aliased_header(c: Column, aliases: Sequence[tuple[str, str]] | None = None) -> Column:
+    """Lower-case and strip a header name, then apply the alias substitutions in order."""
+    return replaced(strip_outer_whitespace(F.lower(c)), HEADER_ALIASES if aliases is None else aliases)

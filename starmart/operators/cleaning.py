@@ -36,6 +36,17 @@ def replace_columns(df: DataFrame, replaced: Sequence[str], appended: Sequence[C
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in drop], *appended)
 
 
+def fingerprint(df: DataFrame) -> str:
+    """Text that tells whether two tables hold the same rows with the same columns, in one scan.
+
+    Row order doesn't count, the number of copies does. Two 64-bit hashes of each row are summed.
+    """
+    cells = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("\0null")) for c in df.columns]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *cells).cast("decimal(38,0)")) for seed in (1, 2)]
+    row = df.agg(F.count(F.lit(1)), *sums).collect()[0]
+    return f"{','.join(df.columns)}:{':'.join(map(str, row))}"
+
+
 def profile_table(df: DataFrame) -> DataFrame:
     """One row per column: position, name, type, non-null count and the table's row count.
 

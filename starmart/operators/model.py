@@ -134,6 +134,16 @@ def attach_tolerant_keys(sales: DataFrame, clientes: DataFrame, productos: DataF
     return s.drop("_sm_kc", "_sm_kp", "_sm_km")
 
 
+def key_matches(sales: DataFrame, key: str, dimension: DataFrame, own_key: str) -> DataFrame:
+    """Each distinct ``clave`` of the sales, how many dimension rows have it, and the sales that carry it.
+
+    Both sides are counted per key before they are joined, so no sale is multiplied. Null matches nothing.
+    """
+    carried = sales.groupBy(_q(key).alias("clave")).agg(F.count(F.lit(1)).alias("ventas"))
+    held = dimension.groupBy(_q(own_key).alias("clave")).agg(F.count(F.lit(1)).alias("_sm_n"))
+    return lookup(carried, held, "clave").select("clave", F.coalesce("_sm_n", F.lit(0)).alias("coincidencias"), "ventas")
+
+
 def fact_from_keyed(keyed: DataFrame, source_columns: list[str]) -> DataFrame:
     """Fact layout: pass-through text columns, then date, keys, typed quantity and line amount."""
     qty = quantity_int(F.col("cantidad"))

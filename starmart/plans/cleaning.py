@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.cleaning import repair_encoding
 from starmart.operators.quality import Validation, validate, validate_sales
-from starmart.sources.quarantine import new_run, write_rejects
+from starmart.sources.quarantine import QUARANTINE, new_run, quarantined
 from starmart.sources.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,23 +51,22 @@ def clean_dataset(
     name: str,
     as_of: dt.date,
     warehouse: Warehouse,
-    quarantine_root: str,
     run: tuple[str, dt.datetime] | None = None,
 ) -> CleanOutcome:
-    """Validate one dataset, quarantine its rejects and replace its clean table.
+    """Validate one dataset; replace its clean table and quarantine its rejects in one commit.
 
     The clean table is left untouched when no row is accepted.
     """
-    run_id, run_ts = run or new_run()
     v = validate_dataset(df, name, as_of)
     try:
         counts = v.counts().collect()[0].asDict()
         if counts["leidas"] is None:
             counts = dict.fromkeys(COUNT_COLUMNS, 0)
-        if counts["duplicados"] or counts["rechazados"]:
-            write_rejects(v.rejects, quarantine_root, name, run_id, run_ts)
-        if counts["aceptadas"]:
-            warehouse.commit(replace={clean_table_name(name): v.accepted})
+        rejected = counts["duplicados"] or counts["rechazados"]
+        warehouse.commit(
+            replace={clean_table_name(name): v.accepted} if counts["aceptadas"] else {},
+            append={QUARANTINE: quarantined(v.rejects, name, run or new_run())} if rejected else {},
+        )
         return CleanOutcome(name, {k: int(counts[k]) for k in COUNT_COLUMNS}, warning=v.warning)
     finally:
         v.release()
@@ -78,7 +77,6 @@ def clean_datasets(
     datasets: dict[str, Callable[[], DataFrame]],
     as_of: dt.date,
     warehouse: Warehouse,
-    quarantine_root: str,
     concurrency: int = 4,
 ) -> list[CleanOutcome]:
     """Clean every dataset; a failure to read or clean one is recorded and the others still run.
@@ -90,7 +88,7 @@ def clean_datasets(
 
     def one(name: str, read: Callable[[], DataFrame]) -> CleanOutcome:
         try:
-            return clean_dataset(read(), name, as_of, warehouse, quarantine_root, run)
+            return clean_dataset(read(), name, as_of, warehouse, run)
         except Exception as exc:  # isolate the failing dataset, keep the others
             log.error("dataset %s failed: %s", name, exc)
             return CleanOutcome(name, None, error=str(exc))

@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.operators.cleaning import repair_encoding
+from starmart.operators.cleaning import fingerprint, repair_encoding
 from starmart.operators.joins import lookup, null_safe_join
 from starmart.operators.keys import with_dense_key, with_running_total
 from starmart.operators.quality import validate_sales
@@ -34,11 +34,14 @@ from starmart.plans.cleaning import clean_table_name
 from starmart.functions.numbers import trim_key
 from starmart.operators import model
 from starmart.plans.star import tolerant_tables
-from starmart.sources.quarantine import new_run, write_rejects
+from starmart.sources.quarantine import QUARANTINE, new_run, quarantined
 from starmart.sources.store import Warehouse, read_or_empty
 
 DELIVERY_KEYS = ["lote", "recibido"]
 DELIVERY_LOG = "entregas"
+#: One row about the tolerant star as committed: the history's size, and the masters that it was built from.
+STATE = "estado"
+STATE_SCHEMA = "historia bigint, maestros string"
 HISTORY = clean_table_name("ventas")
 LOG_SCHEMA = (
     "lote bigint, recibido timestamp, leidas bigint, duplicados bigint, rechazados bigint, nuevas bigint, historia bigint"
@@ -87,22 +90,28 @@ def _delivery_log(deliveries: DataFrame, counts: DataFrame, new_per_delivery: Da
     )
 
 
-def apply_deliveries(history: DataFrame, batches: DataFrame, as_of: dt.date) -> StepResult:
+def in_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of ``df``, null where it lacks one."""
+    return df.select(*[_q(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in columns])
+
+
+def apply_deliveries(history: DataFrame, batches: DataFrame, as_of: dt.date, base: int | None = None) -> StepResult:
     """Merge the accepted rows of every delivery in ``batches`` into ``history``.
 
     ``batches`` holds the sales columns plus ``lote`` and ``recibido``; a delivery
-    is one ``(lote, recibido)``. The history is a set of distinct rows.
+    is one ``(lote, recibido)``. The history is a set of distinct rows, ``base`` of them where
+    that is known. Sales columns that the deliveries lack are null.
 
     The history is read once, to find which of the accepted rows it already holds; only
     the others are returned for appending.
     """
     cols = history.columns
-    batch = repair_encoding(batches.select(*[_q(c) for c in DELIVERY_KEYS + cols]))
+    batch = repair_encoding(in_columns(batches, DELIVERY_KEYS + cols))
     v = validate_sales(batch, as_of, group_cols=DELIVERY_KEYS)
     counts = v.counts()
     deliveries = with_dense_key(counts.select(*DELIVERY_KEYS), receipt_order(), _ORD)
     accepted = null_safe_join(v.accepted, deliveries, DELIVERY_KEYS, "inner")
-    base = history.count()
+    base = history.count() if base is None else base
     firsts_in_batch = accepted.groupBy(*[_q(c) for c in cols]).agg(F.min(_ORD).alias("_sm_first"))
     firsts_in_batch = firsts_in_batch.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -123,13 +132,12 @@ class IncrementalLoader:
         clientes: DataFrame,
         productos: DataFrame,
         as_of: dt.date,
-        quarantine_root: str | None = None,
     ):
         self.wh = warehouse
         self.clientes = repair_encoding(clientes)
         self.productos = repair_encoding(productos)
         self.as_of = as_of
-        self.quarantine_root = quarantine_root
+        self._masters: str | None = None
         self.last_unlinked: int | None = None
 
     def applied(self) -> DataFrame:
@@ -156,10 +164,8 @@ class IncrementalLoader:
             return 0
         chosen = null_safe_join(todo, order.select(*DELIVERY_KEYS), DELIVERY_KEYS, "left_semi")
         history = self.wh.table(HISTORY)
-        result = apply_deliveries(history, chosen, self.as_of)
-        if self.quarantine_root is not None:
-            run_id, run_ts = new_run()
-            write_rejects(result.rejects, self.quarantine_root, "ventas_nuevas", run_id, run_ts)
+        state = read_or_empty(self.wh, STATE, STATE_SCHEMA).first()
+        result = apply_deliveries(history, chosen, self.as_of, state["historia"] if state else None)
         # The warning figure (sales without a linked product) is observed while the
         # fact is written, without a separate job.
         unlinked = Observation("unlinked")
@@ -168,7 +174,8 @@ class IncrementalLoader:
             return fact.observe(unlinked, F.count_if(F.col("sk_producto").isNull()).alias("sin_producto"))
 
         previous_unlinked = 0
-        if self._dimensions_unchanged(result.added):
+        masters = self.masters()
+        if state and state["maestros"] == masters and self._methods_known(result.added):
             # Old facts depend only on their history rows and the dimensions, none of
             # which changed: append the facts of the new rows alone.
             dims = {name: self.wh.table(name) for name in TOLERANT_DIMS}
@@ -178,12 +185,13 @@ class IncrementalLoader:
             if self.last_unlinked is None:
                 self.last_unlinked = self.wh.table("fct_ventas").filter(F.col("sk_producto").isNull()).count()
             previous_unlinked = self.last_unlinked
-            replace = {}
-            append = {HISTORY: result.added, "fct_ventas": observed(new_facts), DELIVERY_LOG: result.log}
+            replace, append = {}, {"fct_ventas": observed(new_facts)}
         else:
             star = tolerant_tables(result.history, self.clientes, self.productos)
             star["fct_ventas"] = observed(star["fct_ventas"])
-            replace, append = star, {HISTORY: result.added, DELIVERY_LOG: result.log}
+            replace, append = star, {}
+        replace[STATE] = result.log.agg(F.max("historia").alias("historia"), F.lit(masters).alias("maestros"))
+        append |= {HISTORY: result.added, DELIVERY_LOG: result.log, QUARANTINE: quarantined(result.rejects, "ventas_nuevas", new_run())}
         self.wh.commit(replace=replace, append=append, before_publish=before_publish)
         self.last_unlinked = previous_unlinked + int(unlinked.get["sin_producto"])
         if self.last_unlinked:
@@ -191,33 +199,17 @@ class IncrementalLoader:
         result.release()
         return n
 
-    def _dimensions_unchanged(self, added: DataFrame) -> bool:
-        """True when rebuilding the dimensions now would give exactly the committed ones.
-
-        Customer and product dimensions are rebuilt from the masters and compared row
-        for row; the payment dimension is unchanged when the new rows bring no method
-        it lacks (trimmed, null included).
-        """
-        if not all(self.wh.has(name) for name in (*TOLERANT_DIMS, "fct_ventas")):
-            return False
-        fresh = {
-            "dim_clientes": model.dim_clientes(self.clientes),
-            "dim_productos": model.dim_productos_incremental(self.productos),
-        }
-        for name, df in fresh.items():
-            old = self.wh.table(name)
-            if [(f.name, f.dataType) for f in old.schema] != [(f.name, f.dataType) for f in df.schema]:
-                return False
-            if not old.exceptAll(df).isEmpty() or not df.exceptAll(old).isEmpty():
-                return False
-        metodos = self.wh.table("dim_metodos_pago")
-        if metodos.columns != ["sk_metodo_pago", "metodo"]:
-            return False
+    def masters(self) -> str:
+        """What the customer and product masters hold, found in one scan a load."""
+        if self._masters is None:
+            self._masters = f"{fingerprint(self.clientes)} {fingerprint(self.productos)}"
+        return self._masters
+
+    def _methods_known(self, added: DataFrame) -> bool:
+        """Whether the payment dimension has every method of the new rows (trimmed, null included)."""
         seen = added.select(trim_key(F.col("metodo_pago")).alias("metodo")).distinct()
-        unknown = lookup(
-            seen.alias("a"), metodos.select("metodo").alias("m"), F.col("a.metodo").eqNullSafe(F.col("m.metodo")), "left_anti"
-        )
-        return unknown.isEmpty()
+        known = self.wh.table("dim_metodos_pago").select(F.col("metodo").alias("m"))
+        return lookup(seen, known, F.col("metodo").eqNullSafe(F.col("m")), "left_anti").isEmpty()
 
     def run(self, batches: DataFrame, deliveries_per_step: int | None = None, max_steps: int | None = None) -> int:
         """Apply pending deliveries in steps until none is left (or ``max_steps`` is reached)."""

@@ -9,6 +9,7 @@ files go on.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import aliased_header, normalized_header, repair_text
 from starmart.operators.joins import lookup
-from starmart.operators.quality import sale_rules, validate
+from starmart.operators.quality import Validation, sale_rules, validate
 from starmart.sources import landing
-from starmart.sources.quarantine import new_run
+from starmart.sources.quarantine import QUARANTINE, new_run, quarantine_rows
 from starmart.sources.store import Warehouse
 
 FILE_COUNTS_SCHEMA = "archivo string, leidas bigint, duplicados bigint, rechazados bigint, aceptadas bigint"
@@ -33,9 +34,9 @@ def header_positions(lines: DataFrame) -> DataFrame:
     )
 
 
-def normalized_headers(lines: DataFrame) -> DataFrame:
+def normalized_headers(lines: DataFrame, aliases: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Raw and cleaned header names with a per-file ``colision`` flag."""
-    pos = header_positions(lines).withColumn("normalizado", normalized_header(F.col("original")))
+    pos = header_positions(lines).withColumn("normalizado", normalized_header(F.col("original"), aliases))
     dup = pos.groupBy("archivo", "normalizado").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     bad = dup.select("archivo").distinct().withColumn("colision", F.lit(True))
     out = pos.join(bad, "archivo", "left")
@@ -61,9 +62,9 @@ def _contains_any(c: Column, parts: tuple[str, ...]) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def file_roles(lines: DataFrame) -> DataFrame:
+def file_roles(lines: DataFrame, aliases: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Per file: cleaned names, collision flag and the positions of the sale-rule columns."""
-    names = normalized_headers(lines)
+    names = normalized_headers(lines, aliases)
     per_file = names.groupBy("archivo").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("posicion", "normalizado"))), lambda s: s["normalizado"]
@@ -95,58 +96,58 @@ class LandingRun:
             df.unpersist()
 
 
-def clean_landing_files(
-    lines: DataFrame,
-    as_of: dt.date,
-    warehouse: Warehouse | None = None,
-    quarantine_root: str | None = None,
-) -> LandingRun:
-    """Parse, repair, validate and store every landed file; count outcomes per file.
+def validated_files(lines: DataFrame, files: DataFrame, as_of: dt.date) -> Validation:
+    """Parse, repair and validate the files of ``files`` (see :func:`file_roles`), each on its own.
 
-    Counted records exclude blank and over-long lines. Accepted rows go to the
-    ``archivos_limpio`` table (file, line values) with the cleaned header names in
-    ``archivos_columnas``; rejects go to the quarantine, per reason and file.
+    Records exclude blank and over-long lines. A row is its file (``archivo``) and the array ``valores``.
     """
-    roles = file_roles(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    refused = roles.filter(F.col("colision")).select("archivo")
-    good = roles.filter(~F.col("colision"))
     recs = landing.records(lines).filter(F.col("n_campos") <= F.col("n_columnas")).drop("n_columnas")
-    recs = lookup(recs, good, "archivo", "inner")
+    recs = lookup(recs, files, "archivo", "inner")
     aligned = F.transform(
         F.sequence(F.lit(1), F.col("n_columnas")), lambda i: repair_text(F.try_element_at(F.col("valores"), i))
     )
-    rows = recs.select(
-        "archivo",
-        "es_venta",
-        "p_id",
-        "p_cant",
-        "p_fecha",
-        aligned.alias("valores"),
-    )
-    has_rules = F.col("es_venta") & F.col("p_id").isNotNull() & F.col("p_cant").isNotNull() & F.col("p_fecha").isNotNull()
+    group = ["archivo", "es_venta", "p_id", "p_cant", "p_fecha"]
 
     def at(p: str) -> Column:
         return F.element_at(F.col("valores"), F.col(p))
 
-    rules = F.when(has_rules, sale_rules(at("p_id"), at("p_cant"), at("p_fecha"), as_of)).otherwise(F.lit(True))
-    group = ["archivo", "es_venta", "p_id", "p_cant", "p_fecha"]
-    v = validate(rows, rules, group_cols=group, columns=["valores"])
-    counts = v.counts().select("archivo", "leidas", "duplicados", "rechazados", "aceptadas")
+    rules = F.when(has_sale_rules(), sale_rules(at("p_id"), at("p_cant"), at("p_fecha"), as_of)).otherwise(F.lit(True))
+    return validate(recs.select(*group, aligned.alias("valores")), rules, group_cols=group, columns=["valores"])
+
+
+def has_sale_rules() -> Column:
+    """Whether a file of :func:`file_roles` holds sales with all columns that the sale rules need."""
+    return F.col("es_venta") & F.col("p_id").isNotNull() & F.col("p_cant").isNotNull() & F.col("p_fecha").isNotNull()
+
+
+def counts_per_file(v: Validation, files: DataFrame) -> DataFrame:
+    """Outcome counts of each file, also of one without records."""
+    found = files.select("archivo").join(v.counts(), "archivo", "left")
+    return found.select("archivo", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("leidas", "duplicados", "rechazados", "aceptadas")))
+
+
+def rejected_rows(v: Validation, files: DataFrame) -> DataFrame:
+    """The rejects of all files for the quarantine, values by column name."""
+    rejects = lookup(v.rejects.select("archivo", "valores", "motivo"), files.select("archivo", "nombres"), "archivo", "inner")
+    return quarantine_rows(rejects, F.col("archivo"), F.map_from_arrays("nombres", "valores"), new_run())
+
+
+def clean_landing_files(lines: DataFrame, as_of: dt.date, warehouse: Warehouse | None = None) -> LandingRun:
+    """Parse, repair, validate and store every landed file; count outcomes per file.
+
+    Accepted rows go to the ``archivos_limpio`` table (file, line values) with the cleaned header
+    names in ``archivos_columnas``; rejects go to the quarantine, by reason and file.
+    """
+    roles = file_roles(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    refused = roles.filter(F.col("colision")).select("archivo")
+    good = roles.filter(~F.col("colision"))
+    v = validated_files(lines, good, as_of)
     if warehouse is not None:
         warehouse.commit(
             replace={
                 "archivos_limpio": v.accepted.select("archivo", "valores"),
                 "archivos_columnas": good.select("archivo", "nombres"),
-            }
-        )
-    if quarantine_root is not None:
-        run_id, run_ts = new_run()
-        rejects = v.rejects.select("archivo", "valores", "motivo")
-        (
-            rejects.withColumn("run_ts", F.lit(run_ts).cast("timestamp"))
-            .withColumn("run_id", F.lit(run_id))
-            .write.mode("append")
-            .partitionBy("archivo", "motivo", "run_id")
-            .parquet(quarantine_root)
+            },
+            append={QUARANTINE: rejected_rows(v, good)},
         )
-    return LandingRun(counts, refused, [roles, v.classes])
+    return LandingRun(counts_per_file(v, good), refused, [roles, v.classes])

@@ -14,9 +14,10 @@ read the star of a full load build it only where there is none yet.
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,15 +38,17 @@ from starmart.operators.quality import (
     unlinked_count,
     validate_sales,
 )
-from starmart.plans import incremental, landing_clean, reports, star
+from starmart.plans import incremental, landed_load, landing_clean, reports, star
 from starmart.plans.cleaning import clean_datasets, clean_table_name, outcomes_frame
 from starmart.session import as_of_date, lasting_dir, new_run_dir
 from starmart.sources import landing
 from starmart.sources.csv_io import read_clean_csv, write_clean_csv
 from starmart.sources.quarantine import new_run, read_rejects, write_rejects
-from starmart.sources.raw import read_raw_table
+from starmart.sources.raw import files_stamp, read_raw_table
 from starmart.sources.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 DATASETS = ["ventas", "productos", "clientes", "metodos_pago", "categorias"]
 #: Deliveries that one commit of the resumable load covers.
 DELIVERIES_PER_STEP = 50
@@ -70,14 +73,18 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------------------
 
 
+#: Source files of the last full load, by :func:`files_stamp`.
+SOURCES = "fuentes"
+
+
 @dataclass
 class FullLoadRun:
+    """``lasting`` is what full loads replace and incremental loads extend; ``warehouse`` is the star as the last full load left it."""
+
     root: str
+    lasting: Warehouse
     warehouse: Warehouse
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    integro: bool | None = None
 
 
 def warehouse_of(spark: SparkSession, tables_dir: str) -> FullLoadRun:
@@ -85,20 +92,30 @@ def warehouse_of(spark: SparkSession, tables_dir: str) -> FullLoadRun:
     folder = tables_dir.rstrip("/")
     label = hashlib.sha256(f"{folder} {as_of_date(spark)}".encode()).hexdigest()[:12]
     root = f"{lasting_dir(spark)}/starmart-warehouses/{folder.rpartition('/')[2]}-{label}"
-    return FullLoadRun(root, Warehouse(spark, f"{root}/warehouse"))
+    return FullLoadRun(root, Warehouse(spark, f"{root}/warehouse"), Warehouse(spark, f"{root}/full-load"))
 
 
 def run_full_load(spark: SparkSession, tables_dir: str) -> FullLoadRun:
-    """Clean the five datasets and replace the exact-key star; a failed load leaves the old star."""
+    """Clean the five datasets, replace the exact-key star and check it; a failed load leaves the old star.
+
+    Deliveries merged since the last full load are forgotten with the old star.
+    """
     run = warehouse_of(spark, tables_dir)
-    outcomes = clean_datasets(spark, _readers(spark, tables_dir), as_of_date(spark), run.warehouse, run.quarantine)
+    stamp = files_stamp(spark, tables_dir, DATASETS)
+    outcomes = clean_datasets(spark, _readers(spark, tables_dir), as_of_date(spark), run.lasting)
     unusable = {o.dataset: o.error or "no accepted rows" for o in outcomes if o.counts is None or not o.counts["aceptadas"]}
     needed = {name: why for name, why in unusable.items() if name in star.MODEL_DATASETS}
     if needed:
         raise star.MissingDataset(f"datasets needed by the model are missing, failed or empty: {needed}")
-    star.build_star(spark, run.warehouse)
+    nothing = {incremental.DELIVERY_LOG: incremental.LOG_SCHEMA, incremental.STATE: incremental.STATE_SCHEMA}
+    along = {name: spark.createDataFrame([], schema) for name, schema in nothing.items()}
+    star.build_star(spark, run.lasting, along=along | {SOURCES: spark.createDataFrame([(stamp,)], "archivos string")})
+    run.warehouse.share([*star.STAR_TABLES, SOURCES, *map(clean_table_name, star.MODEL_DATASETS)], run.lasting)
     if run.warehouse.has(reports.ENRICHED):
         reports.enrich(run.warehouse)
+    run.integro = star.integrity_ok(run.warehouse)
+    if not run.integro:
+        log.warning("sales refer to customers or products that the masters lack")
     return run
 
 
@@ -108,9 +125,11 @@ def _readers(spark: SparkSession, tables_dir: str) -> dict[str, Callable[[], Dat
 
 
 def current_star(spark: SparkSession, tables_dir: str) -> FullLoadRun:
-    """The star of the last full load for ``tables_dir``, loaded now where there is none."""
+    """The star of the last full load for ``tables_dir``, loaded now where there is none or its source files have changed."""
     run = warehouse_of(spark, tables_dir)
-    return run if run.warehouse.has("fct_ventas") else run_full_load(spark, tables_dir)
+    if run.warehouse.has(SOURCES) and run.warehouse.table(SOURCES).first()[0] == files_stamp(spark, tables_dir, DATASETS):
+        return run
+    return run_full_load(spark, tables_dir)
 
 
 def _accepted_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,28 +145,32 @@ def merged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted sales history merged with every delivery's accepted rows, without repeats."""
     as_of = as_of_date(spark)
     history = _accepted_sales(spark, tables_dir)
-    batch = repair_encoding(_batch_rows(spark, tables_dir).select(*history.columns))
+    deliveries = _batch_rows(spark, tables_dir).drop(*incremental.DELIVERY_KEYS)
+    columns = history.columns + [c for c in deliveries.columns if c not in history.columns]
+    history, batch = incremental.in_columns(history, columns), repair_encoding(incremental.in_columns(deliveries, columns))
     accepted = validate_sales(batch, as_of, persist=False).accepted
-    return history.unionByName(accepted, allowMissingColumns=True).distinct()
+    return history.unionByName(accepted).distinct()
 
 
-def delivery_loader(spark: SparkSession, tables_dir: str, label: str) -> incremental.IncrementalLoader:
+def delivery_loader(spark: SparkSession, tables_dir: str, label: str | None = None) -> incremental.IncrementalLoader:
     """A loader that adds deliveries to the sales of the last full load and remembers which it applied.
 
-    Each full load begins a new history for every ``label``; it shares the clean sales' files.
+    It extends the lasting warehouse, or with a ``label`` one of its own, which shares the clean
+    sales' files. Each full load begins a new history for every label.
     """
     base = current_star(spark, tables_dir)
-    root = f"{base.root}/{label}-{base.warehouse.version(incremental.HISTORY)}"
-    wh = Warehouse(spark, f"{root}/warehouse")
-    if not wh.has(incremental.HISTORY):
-        wh.share(incremental.HISTORY, base.warehouse)
+    wh = base.lasting
+    if label is not None:
+        wh = Warehouse(spark, f"{base.root}/{label}-{base.warehouse.version(incremental.HISTORY)}/warehouse")
+        if not wh.has(incremental.HISTORY):
+            wh.share([incremental.HISTORY], base.warehouse)
     clientes, productos = (read_table(spark, tables_dir, name) for name in ("clientes", "productos"))
-    return incremental.IncrementalLoader(wh, clientes, productos, as_of_date(spark), f"{root}/quarantine")
+    return incremental.IncrementalLoader(wh, clientes, productos, as_of_date(spark))
 
 
 def run_incremental(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """Apply every delivery not yet applied, in one step; returns the warehouse."""
-    loader = delivery_loader(spark, tables_dir, "incremental")
+    """Apply every delivery not yet applied to the lasting warehouse, in one step; returns the warehouse."""
+    loader = delivery_loader(spark, tables_dir)
     loader.run(_batch_rows(spark, tables_dir))
     return loader.wh
 
@@ -183,9 +206,9 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw and cleaned header names of every file whose cleaned names do not collide."""
+    """Raw and cleaned header names of every file; ``rechazado`` where two cleaned names of the file are equal."""
     names = landing_clean.normalized_headers(_lines(spark, tables_dir))
-    return names.filter(~F.col("colision")).select("archivo", "posicion", "original", "normalizado")
+    return names.select("archivo", "posicion", "original", "normalizado", F.col("colision").alias("rechazado"))
 
 
 def alias_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,12 +219,32 @@ def alias_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome counts per landed file after parsing, repair, header cleaning and validation."""
     root = new_run_dir(spark, "landing")
-    run = landing_clean.clean_landing_files(
-        _lines(spark, tables_dir), as_of_date(spark), Warehouse(spark, f"{root}/warehouse"), f"{root}/quarantine"
-    )
+    run = landing_clean.clean_landing_files(_lines(spark, tables_dir), as_of_date(spark), Warehouse(spark, f"{root}/warehouse"))
     return run.counts
 
 
+def run_landed_load(spark: SparkSession, tables_dir: str) -> landed_load.LandedRun:
+    """Take the landed files to a star of their own, which outlives the session."""
+    warehouse = Warehouse(spark, f"{warehouse_of(spark, tables_dir).root}/landed")
+    return landed_load.load_files(_lines(spark, tables_dir), as_of_date(spark), warehouse)
+
+
+def load_landed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales fact built from the landed CSV files of all shops, with what each sale is linked to."""
+    return landed_load.described_facts(run_landed_load(spark, tables_dir).warehouse)
+
+
+def landed_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sizes of the star tables built from the landed files, and the sales that each leaves unlinked."""
+    return landed_load.star_links(run_landed_load(spark, tables_dir).warehouse)
+
+
+def load_landed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each waiting batch file adds to the sales of the landed files."""
+    warehouse = run_landed_load(spark, tables_dir).warehouse
+    return landed_load.merge_batches(_lines(spark, tables_dir), as_of_date(spark), warehouse)
+
+
 # --------------------------------------------------------------------------------------
 # Cleaning and validation of the sales table
 # --------------------------------------------------------------------------------------
@@ -277,8 +320,7 @@ def _sales_validation(spark: SparkSession, tables_dir: str):
 def validate_sales_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every sales row tagged with its outcome; rejects are also quarantined."""
     v = _sales_validation(spark, tables_dir)
-    run_id, run_ts = new_run()
-    write_rejects(v.rejects, f"{new_run_dir(spark, 'validate')}/quarantine", "ventas", run_id, run_ts)
+    write_rejects(v.rejects, Warehouse(spark, f"{new_run_dir(spark, 'validate')}/warehouse"), "ventas", new_run())
     return v.tagged
 
 
@@ -290,11 +332,10 @@ def all_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_sales_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine the sales rejects of one run and read that run back."""
     v = _sales_validation(spark, tables_dir)
-    root = f"{new_run_dir(spark, 'rejects')}/quarantine"
-    run_id, run_ts = new_run()
-    write_rejects(v.rejects, root, "ventas", run_id, run_ts)
+    wh, run = Warehouse(spark, f"{new_run_dir(spark, 'rejects')}/warehouse"), new_run()
+    write_rejects(v.rejects, wh, "ventas", run)
     v.release()
-    return read_rejects(spark, root, model.SALES_COLUMNS, run_id)
+    return read_rejects(wh, model.SALES_COLUMNS, run[0])
 
 
 def distinct_payment_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,7 +366,7 @@ def clean_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read, duplicate, rejected and accepted counts for each of the five datasets."""
     root = new_run_dir(spark, "clean")
     wh = Warehouse(spark, f"{root}/warehouse")
-    outcomes = clean_datasets(spark, _readers(spark, tables_dir), as_of_date(spark), wh, f"{root}/quarantine")
+    outcomes = clean_datasets(spark, _readers(spark, tables_dir), as_of_date(spark), wh)
     return outcomes_frame(spark, outcomes)
 
 
@@ -599,6 +640,27 @@ def build_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.rows
 
 
+def updated_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both revenue reports over the lasting warehouse, with all sales that incremental loads have merged."""
+    wh = current_star(spark, tables_dir).lasting
+    return reports.build_reports(wh, f"{new_run_dir(spark, 'reports')}/exports").rows
+
+
+def warehouse_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full load, incremental load and reports, one after the other on the lasting warehouse; the reports."""
+    run_full_load(spark, tables_dir)
+    run_incremental(spark, tables_dir)
+    return updated_reports(spark, tables_dir)
+
+
+def key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys of accepted sales that a dimension lacks or holds more than once, with the sales concerned."""
+    wh, sales = current_star(spark, tables_dir).warehouse, _accepted_sales(spark, tables_dir)
+    keys = {"dim_clientes": ("id_cliente", "id_cliente"), "dim_productos": ("id_producto", "id_producto"), "dim_metodos_pago": ("metodo_pago", "metodo")}
+    audits = [model.key_matches(sales, key, wh.table(name), own).select(F.lit(name).alias("dimension"), "*") for name, (key, own) in keys.items()]
+    return reduce(DataFrame.unionByName, audits).filter("coincidencias <> 1")
+
+
 def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue report per calendar month."""
     wh = _enriched_star(spark, tables_dir)
@@ -623,8 +685,8 @@ def payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined rows of all full loads per dataset, reason and run."""
-    rejects = read_rejects(spark, current_star(spark, tables_dir).quarantine, [])
+    """Quarantined rows of all full and incremental loads per dataset, reason and run."""
+    rejects = read_rejects(current_star(spark, tables_dir).lasting, [])
     return rejects.groupBy("archivo", "motivo", "run_ts").agg(F.count("*").alias("filas"))
 
 
@@ -664,10 +726,11 @@ def incremental_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per delivery, its accepted sales and those dated at least 30 days before it was received."""
+    """Per delivery, its accepted sales and those dated at least 30 days before the UTC date it was received."""
     keys = incremental.DELIVERY_KEYS
     batches = repair_encoding(_batch_rows(spark, tables_dir))
     accepted = validate_sales(batches, as_of_date(spark), group_cols=keys, persist=False).accepted
-    late = F.datediff(F.col("recibido").cast("date"), sale_date(F.col("fecha"))) >= LATE_DAYS
+    received = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("recibido").cast("timestamp")) / 86_400).cast("int"))
+    late = F.datediff(received, sale_date(F.col("fecha"))) >= LATE_DAYS
     counts = accepted.groupBy(*keys).agg(F.count("*").alias("aceptadas"), F.count_if(late).alias("tardias"))
     return null_safe_join(batches.select(*keys).distinct(), counts, keys, "left").fillna(0, ["aceptadas", "tardias"])

@@ -54,10 +54,14 @@ def build_star(
     spark: SparkSession,
     warehouse: Warehouse,
     calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+    along: dict[str, DataFrame] | None = None,
 ) -> None:
-    """Replace the five star tables in one commit, from the clean tables in ``warehouse``."""
+    """Replace the five star tables in one commit, from the clean tables in ``warehouse``.
+
+    Tables in ``along`` are replaced with them.
+    """
     clean = require_clean(warehouse)
-    warehouse.commit(replace=star_tables(spark, clean, calendar))
+    warehouse.commit(replace=star_tables(spark, clean, calendar) | (along or {}))
 
 
 def tolerant_tables(history: DataFrame, clientes_clean: DataFrame, productos_clean: DataFrame) -> dict[str, DataFrame]:

@@ -1,17 +1,22 @@
-"""Quarantine of rejected rows: an append-only dataset partitioned by source, reason and run.
+"""Quarantine of rejected rows: an append-only warehouse table, partitioned by reason.
 
-Earlier runs are never overwritten; a reason without rows writes nothing.
+Rejects are published in the same commit as the data that they were kept out of, so a load that
+stops leaves neither or both. Rows of any dataset fit, as each keeps its values by column name.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sources.store import Warehouse, read_or_empty
+
+QUARANTINE = "rechazos"
+QUARANTINE_SCHEMA = "archivo string, run_ts timestamp, run_id string, valores map<string,string>, motivo string"
+
 
 def new_run() -> tuple[str, dt.datetime]:
     """A run id and the run's time (UTC, second precision), shared by all rows of the run."""
@@ -19,28 +24,31 @@ def new_run() -> tuple[str, dt.datetime]:
     return f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}", now
 
 
-def write_rejects(rejects: DataFrame, root: str, source: str, run_id: str, run_ts: dt.datetime) -> None:
-    """Append rows carrying ``motivo`` to the quarantine under ``root``, tagged with source and run.
+def quarantined(rejects: DataFrame, source: str, run: tuple[str, dt.datetime]) -> DataFrame:
+    """Rows carrying ``motivo`` in the form of the quarantine, tagged with their source and run."""
+    names = [c for c in rejects.columns if c != "motivo"]
+    values = F.map_from_arrays(F.array(*map(F.lit, names)), F.array(*(F.col(f"`{c}`").cast("string") for c in names)))
+    return quarantine_rows(rejects, F.lit(source), values, run)
 
-    Each source appends under its own ``archivo=<source>`` folder, so datasets can be
-    quarantined by concurrent jobs without sharing a staging folder.
-    """
-    out = rejects.select(
-        "*",
-        F.lit(run_ts).cast("timestamp").alias("run_ts"),
-        F.lit(run_id).alias("run_id"),
+
+def quarantine_rows(rejects: DataFrame, source: Column, values: Column, run: tuple[str, dt.datetime]) -> DataFrame:
+    run_id, run_ts = run
+    return rejects.select(
+        source.alias("archivo"), F.lit(run_ts).cast("timestamp").alias("run_ts"), F.lit(run_id).alias("run_id"), values.alias("valores"), "motivo"
     )
-    folder = f"{root.rstrip('/')}/archivo={quote(source, safe='')}"
-    out.write.mode("append").partitionBy("motivo", "run_id").parquet(folder)
 
 
-def read_rejects(spark: SparkSession, root: str, columns: list[str], run_id: str | None = None) -> DataFrame:
-    """Read the quarantine back (one run when ``run_id`` is given), ``columns`` then motivo, archivo, run_ts.
+def write_rejects(rejects: DataFrame, warehouse: Warehouse, source: str, run: tuple[str, dt.datetime]) -> None:
+    """Append rejects on their own, for jobs that publish nothing else."""
+    warehouse.commit(append={QUARANTINE: quarantined(rejects, source, run)})
+
+
+def read_rejects(warehouse: Warehouse, columns: list[str], run_id: str | None = None) -> DataFrame:
+    """Read the quarantine back (one run when ``run_id`` is given), ``columns`` as text, then motivo, archivo, run_ts.
 
-    Quarantined columns are text. Where nothing was rejected there are no rows.
+    Where nothing was rejected there are no rows.
     """
-    schema = ", ".join([*(f"`{c}` string" for c in columns), "run_ts timestamp, archivo string, motivo string, run_id string"])
-    df = spark.read.schema(schema).parquet(root)
+    rows = read_or_empty(warehouse, QUARANTINE, QUARANTINE_SCHEMA)
     if run_id is not None:
-        df = df.filter(F.col("run_id") == run_id)
-    return df.select(*[F.col(f"`{c}`") for c in columns], "motivo", "archivo", "run_ts")
+        rows = rows.filter(F.col("run_id") == run_id)
+    return rows.select(*[F.col("valores")[c].alias(c) for c in columns], "motivo", "archivo", "run_ts")

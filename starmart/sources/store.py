@@ -18,7 +18,7 @@ import datetime as dt
 import threading
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,8 @@ from starmart.sources.dialect import CLEAN_CSV_OPTIONS
 
 # Writer and reader options per stored format.
 FORMAT_OPTIONS = {"csv": CLEAN_CSV_OPTIONS}
+# Tables stored in one folder per value of a column. Their commits are partitions too.
+PARTITIONED = {"rechazos": "motivo"}
 
 MANIFEST_SCHEMA = "commit STRING, name STRING, path STRING, format STRING, kind STRING, committed_at TIMESTAMP"
 
@@ -69,7 +71,8 @@ class Warehouse:
         return entries[last_full:]
 
     # -- read -------------------------------------------------------------
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, schema: str | None = None) -> DataFrame:
+        """The current table; ``schema`` is needed where all its parts may be empty and partitioned."""
         entries = self._current(name)
         if not entries:
             raise KeyError(f"no committed table {name!r} under {self.root}")
@@ -77,6 +80,10 @@ class Warehouse:
         reader = self.spark.read.format(fmt).options(**FORMAT_OPTIONS.get(fmt, {}))
         if fmt == "csv":
             reader = reader.option("inferSchema", "false").option("mode", "PERMISSIVE")
+        if name in PARTITIONED:
+            reader = reader.option("basePath", f"{self.root}/tables/{name}")
+        if schema is not None and fmt == "parquet":
+            reader = reader.schema(schema)
         return reader.load([e["path"] for e in entries])
 
     # -- write ------------------------------------------------------------
@@ -97,8 +104,11 @@ class Warehouse:
         records = []
         for kind, tables in (("replace", replace or {}), ("append", append or {})):
             for name, df in tables.items():
-                path = f"{self.root}/tables/{name}/{commit}"
-                df.write.mode("errorifexists").format(fmt).options(**FORMAT_OPTIONS.get(fmt, {})).save(path)
+                path = f"{self.root}/tables/{name}/{'commit=' if name in PARTITIONED else ''}{commit}"
+                writer = df.write.mode("errorifexists").format(fmt).options(**FORMAT_OPTIONS.get(fmt, {}))
+                if name in PARTITIONED:
+                    writer = writer.partitionBy(PARTITIONED[name])
+                writer.save(path)
                 records.append((commit, name, path, fmt, kind, now))
         if before_publish is not None:
             before_publish()
@@ -112,10 +122,11 @@ class Warehouse:
                     self._entries.sort(key=lambda e: e["commit"])
         return commit
 
-    def share(self, name: str, source: Warehouse) -> None:
-        """Begin table ``name`` here with what ``source`` holds under it now, without copying rows."""
-        entries = source._current(name)
-        first = [dict(e, kind="append" if i else "replace") for i, e in enumerate(entries)]
+    def share(self, names: Sequence[str], source: Warehouse) -> None:
+        """Replace tables here by what ``source`` holds under their names now, in one step and without copying rows."""
+        commit = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        parts = [(i, e) for name in names for i, e in enumerate(source._current(name))]
+        first = [dict(e, kind="append" if i else "replace", commit=f"{commit}-{i:06d}") for i, e in parts]
         records = [tuple(e[c] for c in ("commit", "name", "path", "format", "kind", "committed_at")) for e in first]
         self.spark.createDataFrame(records, MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(f"{self.root}/_manifest")
         self.refresh()
@@ -144,5 +155,5 @@ class Warehouse:
 def read_or_empty(wh: Warehouse, name: str, schema: str) -> DataFrame:
     """The committed table, or an empty frame of ``schema`` when none was committed."""
     if wh.has(name):
-        return wh.table(name)
+        return wh.table(name, schema)
     return wh.spark.createDataFrame([], schema)

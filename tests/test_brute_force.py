@@ -134,8 +134,8 @@ def test_normalize_headers(spark, data_root, folder):
     expected = set()
     for name, (_, names, _) in _parsed(tables).items():
         clean = [HEADERS.get(n, n) for n in names]
-        if len(set(clean)) == len(clean):
-            expected |= {(name, i + 1, raw, c) for i, (raw, c) in enumerate(zip(names, clean))}
+        refused = len(set(clean)) < len(clean)
+        expected |= {(name, i + 1, raw, c, refused) for i, (raw, c) in enumerate(zip(names, clean))}
     got = {tuple(r) for r in q.normalize_headers(spark, tables).collect()}
     assert got == expected
 

@@ -54,7 +54,7 @@ def loaded(spark):
     root = new_run_dir(spark, "golden")
     wh = Warehouse(spark, f"{root}/warehouse")
     readers = {name: lambda df=df: df for name, df in _frames(spark).items()}
-    outcomes = clean_datasets(spark, readers, AS_OF, wh, f"{root}/quarantine")
+    outcomes = clean_datasets(spark, readers, AS_OF, wh)
     star.build_star(spark, wh)
     return root, wh, {o.dataset: o.counts for o in outcomes}
 

@@ -278,15 +278,20 @@ def test_store_appends_and_compacts(spark):
 
 
 def test_quarantine_appends_runs(spark):
-    root = f"{new_run_dir(spark, 'q-test')}/quarantine"
-    df = spark.createDataFrame([("1", "duplicados"), ("2", "fallo_rango_o_nulo")], "id_venta string, motivo string")
-    write_rejects(df, root, "ventas", "run-a", dt.datetime(2026, 2, 9, 10))
-    write_rejects(df.limit(1), root, "ventas", "run-b", dt.datetime(2026, 2, 9, 11))
-    assert read_rejects(spark, root, ["id_venta"]).count() == 3
-    one = read_rejects(spark, root, ["id_venta"], "run-b").collect()
-    assert [tuple(r) for r in one] == [("1", "duplicados", "ventas", dt.datetime(2026, 2, 9, 11))]
-    write_rejects(df.limit(0), f"{root}-empty", "ventas", "run-c", dt.datetime(2026, 2, 9, 12))
-    assert read_rejects(spark, f"{root}-empty", ["id_venta"], "run-c").count() == 0
+    wh = Warehouse(spark, f"{new_run_dir(spark, 'q-test')}/warehouse")
+    assert read_rejects(wh, ["id_venta"]).count() == 0
+    df = spark.createDataFrame([("1", "duplicados"), (None, "fallo_rango_o_nulo")], "id_venta string, motivo string")
+    write_rejects(df, wh, "ventas", ("run-a", dt.datetime(2026, 2, 9, 10)))
+    write_rejects(df.limit(1), wh, "ventas", ("run-b", dt.datetime(2026, 2, 9, 11)))
+    write_rejects(df.limit(0), wh, "ventas", ("run-c", dt.datetime(2026, 2, 9, 12)))
+    # Rows of another dataset, with other columns, lie in the same quarantine.
+    write_rejects(df.select("motivo", F.lit("x").alias("nombre")), wh, "clientes", ("run-d", dt.datetime(2026, 2, 9, 13)))
+    fresh = Warehouse(spark, wh.root)
+    assert read_rejects(fresh, ["id_venta"]).filter("archivo = 'ventas'").count() == 3
+    one = read_rejects(fresh, ["id_venta", "nombre"], "run-b").collect()
+    assert len(one) == 1 and one[0]["archivo"] == "ventas" and one[0]["run_ts"] == dt.datetime(2026, 2, 9, 11) and one[0]["nombre"] is None
+    assert read_rejects(fresh, ["id_venta"], "run-c").count() == 0
+    assert {r["nombre"] for r in read_rejects(fresh, ["nombre"], "run-d").collect()} == {"x"}
 
 
 def test_merge_keeps_changed_rows_and_fills_missing_columns(spark):
