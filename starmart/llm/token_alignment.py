@@ -29,9 +29,9 @@ from starmart.llm.language_model import most_frequent
 #: So many of the most frequent id pairs go to every task; texts find the others by a join.
 SHARED_PAIRS = 500_000
 #: A worker forgets its words when they have more ids than this.
-KNOWN_IDS = 1_500_000
+KNOWN_IDS = 800_000
 #: Texts are aligned in calls of about this many characters.
-SLICE_CHARS = 1_500_000
+SLICE_CHARS = 800_000
 SPACE_MARK = "▁"
 #: A space next to other white space, or at an end: only then can a token reach over the start of a word's space.
 TOUCHING_SPACES = r"(^| )([\s\pZ\x{1c}-\x{1f}\x{85}]|$)"
