@@ -166,6 +166,24 @@ class IncrementalLoader:
         history = self.wh.table(HISTORY)
         state = read_or_empty(self.wh, STATE, STATE_SCHEMA).first()
         result = apply_deliveries(history, chosen, self.as_of, state["historia"] if state else None)
+        along = {DELIVERY_LOG: result.log, QUARANTINE: quarantined(result.rejects, "ventas_nuevas", new_run())}
+        self.merge(result.added, result.log.agg(F.max("historia").alias("historia")), along, before_publish)
+        result.release()
+        return n
+
+    def merge(
+        self,
+        added: DataFrame,
+        size: DataFrame,
+        along: dict[str, DataFrame],
+        before_publish: Callable[[], None] | None = None,
+    ) -> None:
+        """Append ``added``, which the history lacks, and bring the star up to date, in one commit.
+
+        ``size`` has one row with the size of the history after it (``historia``). Tables in
+        ``along`` are appended to in the same commit.
+        """
+        state = read_or_empty(self.wh, STATE, STATE_SCHEMA).first()
         # The warning figure (sales without a linked product) is observed while the
         # fact is written, without a separate job.
         unlinked = Observation("unlinked")
@@ -175,29 +193,26 @@ class IncrementalLoader:
 
         previous_unlinked = 0
         masters = self.masters()
-        if state and state["maestros"] == masters and self._methods_known(result.added):
+        if state and state["maestros"] == masters and self._methods_known(added):
             # Old facts depend only on their history rows and the dimensions, none of
             # which changed: append the facts of the new rows alone.
             dims = {name: self.wh.table(name) for name in TOLERANT_DIMS}
             new_facts = model.fct_ventas_tolerant(
-                result.added, dims["dim_clientes"], dims["dim_productos"], dims["dim_metodos_pago"]
+                added, dims["dim_clientes"], dims["dim_productos"], dims["dim_metodos_pago"]
             )
             if self.last_unlinked is None:
                 self.last_unlinked = self.wh.table("fct_ventas").filter(F.col("sk_producto").isNull()).count()
             previous_unlinked = self.last_unlinked
             replace, append = {}, {"fct_ventas": observed(new_facts)}
         else:
-            star = tolerant_tables(result.history, self.clientes, self.productos)
+            star = tolerant_tables(self.wh.table(HISTORY).unionByName(added), self.clientes, self.productos)
             star["fct_ventas"] = observed(star["fct_ventas"])
             replace, append = star, {}
-        replace[STATE] = result.log.agg(F.max("historia").alias("historia"), F.lit(masters).alias("maestros"))
-        append |= {HISTORY: result.added, DELIVERY_LOG: result.log, QUARANTINE: quarantined(result.rejects, "ventas_nuevas", new_run())}
-        self.wh.commit(replace=replace, append=append, before_publish=before_publish)
+        replace[STATE] = size.select("historia", F.lit(masters).alias("maestros"))
+        self.wh.commit(replace=replace, append=append | {HISTORY: added} | along, before_publish=before_publish)
         self.last_unlinked = previous_unlinked + int(unlinked.get["sin_producto"])
         if self.last_unlinked:
             log.warning("%d sales in the history have no linked product", self.last_unlinked)
-        result.release()
-        return n
 
     def masters(self) -> str:
         """What the customer and product masters hold, found in one scan a load."""

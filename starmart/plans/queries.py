@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_parts, in_date_range, sale_date
 from starmart.functions.money import default_category, line_amount, line_revenue
 from starmart.functions.numbers import decimal_comma, is_positive_quantity, numeric_key, quantity_int, trim_key
-from starmart.operators import model
+from starmart.operators import history, model
 from starmart.operators.cleaning import profile_table, repair_encoding, replace_columns
 from starmart.operators.joins import lookup, null_safe_join
 from starmart.operators.keys import with_dense_key
@@ -38,7 +38,7 @@ from starmart.operators.quality import (
     unlinked_count,
     validate_sales,
 )
-from starmart.plans import incremental, landed_load, landing_clean, reports, star
+from starmart.plans import corrections, incremental, landed_load, landing_clean, reports, star
 from starmart.plans.cleaning import clean_datasets, clean_table_name, outcomes_frame
 from starmart.session import as_of_date, lasting_dir, new_run_dir
 from starmart.sources import landing
@@ -73,8 +73,9 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------------------
 
 
-#: Source files of the last full load, by :func:`files_stamp`.
+#: Source files of the last full load, by :func:`files_stamp`, and the commit of its clean sales (``desde``).
 SOURCES = "fuentes"
+SOURCES_SCHEMA = "archivos string, desde string"
 
 
 @dataclass
@@ -109,7 +110,7 @@ def run_full_load(spark: SparkSession, tables_dir: str) -> FullLoadRun:
         raise star.MissingDataset(f"datasets needed by the model are missing, failed or empty: {needed}")
     nothing = {incremental.DELIVERY_LOG: incremental.LOG_SCHEMA, incremental.STATE: incremental.STATE_SCHEMA}
     along = {name: spark.createDataFrame([], schema) for name, schema in nothing.items()}
-    star.build_star(spark, run.lasting, along=along | {SOURCES: spark.createDataFrame([(stamp,)], "archivos string")})
+    star.build_star(spark, run.lasting, along=along | {SOURCES: spark.createDataFrame([(stamp, run.lasting.version(incremental.HISTORY))], SOURCES_SCHEMA)})
     run.warehouse.share([*star.STAR_TABLES, SOURCES, *map(clean_table_name, star.MODEL_DATASETS)], run.lasting)
     if run.warehouse.has(reports.ENRICHED):
         reports.enrich(run.warehouse)
@@ -168,6 +169,21 @@ def delivery_loader(spark: SparkSession, tables_dir: str, label: str | None = No
     return incremental.IncrementalLoader(wh, clientes, productos, as_of_date(spark))
 
 
+def branch_loader(spark: SparkSession, tables_dir: str, label: str) -> incremental.IncrementalLoader:
+    """A loader for a copy of the lasting warehouse with all deliveries applied, to try corrections on.
+
+    The copy shares the files behind its tables. Each change of the history begins a new one.
+    """
+    lasting = run_incremental(spark, tables_dir)
+    loader = delivery_loader(spark, tables_dir)
+    root = f"{lasting.root.removesuffix('/warehouse')}/{label}-{lasting.version(incremental.HISTORY)}/warehouse"
+    loader.wh = Warehouse(spark, root)
+    if not loader.wh.has(incremental.HISTORY):
+        names = [incremental.HISTORY, incremental.DELIVERY_LOG, incremental.STATE, "fct_ventas", *incremental.TOLERANT_DIMS]
+        loader.wh.share(names, lasting)
+    return loader
+
+
 def run_incremental(spark: SparkSession, tables_dir: str) -> Warehouse:
     """Apply every delivery not yet applied to the lasting warehouse, in one step; returns the warehouse."""
     loader = delivery_loader(spark, tables_dir)
@@ -734,3 +750,60 @@ def late_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     late = F.datediff(received, sale_date(F.col("fecha"))) >= LATE_DAYS
     counts = accepted.groupBy(*keys).agg(F.count("*").alias("aceptadas"), F.count_if(late).alias("tardias"))
     return null_safe_join(batches.select(*keys).distinct(), counts, keys, "left").fillna(0, ["aceptadas", "tardias"])
+
+
+# --------------------------------------------------------------------------------------
+# Corrections and questions to the merged history
+# --------------------------------------------------------------------------------------
+
+
+def recover_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales that were rejected only for a year-month-day date, merged into a copy of the warehouse.
+
+    To merge them into the lasting warehouse itself, pass ``delivery_loader(spark, tables_dir)``
+    to :func:`starmart.plans.corrections.recover_sales`.
+    """
+    loader = branch_loader(spark, tables_dir, "recovered")
+    return corrections.recover_sales(loader, current_rejects(spark, tables_dir))
+
+
+def current_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows quarantined by the last full load and the deliveries applied since."""
+    lasting = current_star(spark, tables_dir).lasting
+    since = lasting.table(SOURCES, SOURCES_SCHEMA).first()["desde"]
+    return corrections.standing_rejects(lasting, since or "")
+
+
+def withdrawal_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered batch, the sales and revenue that the history would lose without it. Changes nothing."""
+    wh = run_incremental(spark, tables_dir)
+    return corrections.withdrawal_effects(wh, _accepted_sales(spark, tables_dir), _batch_rows(spark, tables_dir), as_of_date(spark))
+
+
+def withdraw_batch(spark: SparkSession, tables_dir: str, lote: int) -> None:
+    """Take a wrongly delivered batch out of the lasting warehouse; the next incremental load that finds it applies it again."""
+    loader = delivery_loader(spark, tables_dir)
+    corrections.withdraw(loader, _accepted_sales(spark, tables_dir), _batch_rows(spark, tables_dir), lote)
+
+
+def revenue_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, why revenue differs after the incremental load: new sales, or old sales linked differently."""
+    before = sales_by_category(spark, tables_dir)
+    wh = run_incremental(spark, tables_dir)
+    clientes, productos, metodos = (wh.table(name) for name in incremental.TOLERANT_DIMS)
+    merged = wh.table(incremental.HISTORY)
+    new = null_safe_join(merged, _accepted_sales(spark, tables_dir), merged.columns, "left_anti")
+    facts = wh.table("fct_ventas"), model.fct_ventas_tolerant(new, clientes, productos, metodos)
+    after, added = (model.sales_by_category(model.fct_ventas_enriquecida(f, productos)) for f in facts)
+    return history.revenue_change(before, after, added)
+
+
+def conflicting_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale ids that the merged history holds in several versions, what differs, and the revenue counted for them."""
+    wh = run_incremental(spark, tables_dir)
+    return history.conflicting_sales(wh.table(incremental.HISTORY), wh.table("fct_ventas"), wh.table("dim_productos"))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by month of first purchase, and how many of them buy again in each later month."""
+    return history.customer_retention(merged_history(spark, tables_dir))

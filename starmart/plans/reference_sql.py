@@ -174,6 +174,55 @@ dm AS (SELECT row_number() OVER (ORDER BY metodo ASC NULLS LAST)::BIGINT AS sk_m
 SELECT acc.*, dm.sk_metodo_pago FROM acc LEFT JOIN dm ON trim(acc.metodo_pago, ' ') = dm.metodo"""
 
 
+CUSTOMER_RETENTION_SQL = f"""WITH {_SALES_CLASSES}, {_BATCH},
+visits AS (SELECT DISTINCT TRY_CAST({_rounded('id_cliente')} AS BIGINT) AS k, date_trunc('month', {_date('fecha')})::DATE AS m FROM hist),
+firsts AS (SELECT k, min(m) AS cohorte FROM visits WHERE k IS NOT NULL GROUP BY k)
+SELECT cohorte, datediff('month', cohorte, m)::INTEGER AS meses, count(*)::BIGINT AS clientes
+FROM visits JOIN firsts USING (k) GROUP BY ALL"""
+
+# Each history row with its revenue: its product's prices, once for each customer row that it matches.
+_SOLD = f"""
+prices AS (SELECT TRY_CAST({_rounded('id_producto')} AS BIGINT) AS k, categoria, coalesce(CAST(replace(precio_unitario, ',', '.') AS DECIMAL(18,2)), 0) AS precio
+           FROM (SELECT DISTINCT * FROM ({_repaired('productos', ['id_producto', 'nombre_producto', 'categoria', 'marca', 'precio_unitario'])}))),
+holders AS (SELECT TRY_CAST({_rounded('id_cliente')} AS BIGINT) AS k, count(*) AS n
+            FROM (SELECT DISTINCT * FROM ({_repaired('clientes', ['id_cliente', 'nombre', 'email', 'ciudad', 'fecha_alta'])})) WHERE k IS NOT NULL GROUP BY k),
+sold AS (SELECT hist.*, categoria, TRY_CAST({_rounded('cantidad')} AS INTEGER) * coalesce(precio, 0) * coalesce(n, 1) AS ingreso
+         FROM hist LEFT JOIN prices ON TRY_CAST({_rounded('hist.id_producto')} AS BIGINT) = prices.k
+         LEFT JOIN holders ON TRY_CAST({_rounded('hist.id_cliente')} AS BIGINT) = holders.k)"""
+
+_DIFFERING = ", ".join(
+    f"CASE WHEN count(DISTINCT {c}) > 1 OR count({c}) BETWEEN 1 AND count(*) - 1 THEN '{c}' END" for c in SALES_COLS[1:]
+)
+
+CONFLICTING_SALES_SQL = f"""WITH {_SALES_CLASSES}, {_BATCH}, {_SOLD},
+revenue AS (SELECT id_venta, sum(ingreso)::DECIMAL(38,2) AS facturacion FROM sold GROUP BY id_venta)
+SELECT id_venta, count(*)::BIGINT AS versiones, concat_ws(',', {_DIFFERING}) AS columnas, any_value(facturacion) AS facturacion
+FROM hist JOIN revenue USING (id_venta) GROUP BY id_venta HAVING count(*) > 1"""
+
+# Accepted sales that a single batch holds and the sales file lacks.
+WITHDRAWAL_EFFECTS_SQL = f"""WITH {_SALES_CLASSES}, {_BATCH}, {_SOLD},
+holding AS (SELECT {_S}, count(DISTINCT lote) AS lotes, min(lote) AS lote
+            FROM (SELECT lote, {', '.join(f'{_repair(c)} AS {c}' for c in SALES_COLS)} FROM ventas_nuevas)
+            WHERE {_rules('id_venta', 'cantidad', 'fecha')} GROUP BY {_S}),
+own AS (SELECT lote, md5(CAST(ROW({_S}) AS VARCHAR)) AS fila FROM holding
+        WHERE lotes = 1 AND md5(CAST(ROW({_S}) AS VARCHAR)) NOT IN (SELECT md5(CAST(ROW({_S}) AS VARCHAR)) FROM judged WHERE ok)),
+amounts AS (SELECT md5(CAST(ROW({_S}) AS VARCHAR)) AS fila, sum(ingreso) AS ingreso FROM sold GROUP BY fila),
+lost AS (SELECT lote, count(*) AS n, sum(ingreso) AS ingreso FROM own JOIN amounts USING (fila) GROUP BY lote)
+SELECT lote, coalesce(n, 0)::BIGINT AS perdidas, ((SELECT count(*) FROM hist) - coalesce(n, 0))::BIGINT AS historia,
+       coalesce(ingreso, 0)::DECIMAL(38,2) AS facturacion
+FROM (SELECT DISTINCT lote FROM ventas_nuevas) LEFT JOIN lost USING (lote)"""
+
+_YMD = "'^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$'"
+_DAY_FIRST = (
+    f"CASE WHEN regexp_matches(trim(fecha, ' '), {_YMD}) THEN lpad(regexp_extract(trim(fecha, ' '), {_YMD}, 3), 2, '0') || '/' || "
+    f"lpad(regexp_extract(trim(fecha, ' '), {_YMD}, 2), 2, '0') || '/' || regexp_extract(trim(fecha, ' '), {_YMD}, 1) END"
+)
+
+RECOVER_REJECTS_SQL = f"""WITH {_SALES_CLASSES}, {_BATCH},
+rewritten AS (SELECT * REPLACE ({_DAY_FIRST} AS fecha) FROM (SELECT {_S} FROM judged WHERE NOT ok UNION SELECT {_S} FROM bcls))
+SELECT {_S} FROM rewritten WHERE {_rules('id_venta', 'cantidad', 'fecha')} EXCEPT SELECT {_S} FROM hist"""
+
+
 _LINES = "(SELECT archivo, linea, regexp_replace(texto, '\\r$', '') AS t FROM archivos_csv)"
 
 DETECT_DELIMITER_SQL = f"""
@@ -233,4 +282,8 @@ BY_QUERY: dict[str, str] = {
     "detect_delimiter": DETECT_DELIMITER_SQL,
     "preview_rows": PREVIEW_ROWS_SQL,
     "ingest_folder": INGEST_FOLDER_SQL,
+    "customer_retention": CUSTOMER_RETENTION_SQL,
+    "conflicting_sales": CONFLICTING_SALES_SQL,
+    "withdraw_batch": WITHDRAWAL_EFFECTS_SQL,
+    "recover_rejects": RECOVER_REJECTS_SQL,
 }

@@ -71,9 +71,12 @@ class Warehouse:
         return entries[last_full:]
 
     # -- read -------------------------------------------------------------
-    def table(self, name: str, schema: str | None = None) -> DataFrame:
-        """The current table; ``schema`` is needed where all its parts may be empty and partitioned."""
-        entries = self._current(name)
+    def table(self, name: str, schema: str | None = None, since: str = "") -> DataFrame:
+        """The current table, or its parts from commit ``since`` on.
+
+        ``schema`` is needed where all its parts may be empty and partitioned.
+        """
+        entries = [e for e in self._current(name) if e["commit"] >= since]
         if not entries:
             raise KeyError(f"no committed table {name!r} under {self.root}")
         fmt = entries[-1]["format"]
