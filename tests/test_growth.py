@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from starmart.operators.joins import missing_rows
 from starmart.operators.keys import with_dense_key
 
 
+def test_missing_rows_tell_nulls_apart(spark):
+    schema = "a string, b string, n int"
+    rows = spark.createDataFrame([("x", None, 1), (None, "x", 2), (None, None, 3), ("y", "z", 4)], schema)
+    table = spark.createDataFrame([("x", None, 0), (None, None, 0), ("z", "y", 0)], schema)
+    assert sorted(r.n for r in missing_rows(rows, table, ["a", "b"]).collect()) == [2, 4]
+
+
 def test_keyed_dimension_is_small_enough_to_broadcast(spark):
     names = spark.range(1000).selectExpr("CAST(id AS string) AS name")
     keyed = with_dense_key(names, [names.name.asc()], "sk")
