@@ -23,16 +23,20 @@ def run_delivery_stream(
     loader: IncrementalLoader,
     checkpoint: str,
     path_glob: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Apply every delivery file under ``source`` (searched recursively) not yet applied, then stop.
 
-    ``path_glob`` selects file names (for example ``*.parquet``); files are taken in
-    order of arrival, ``max_files_per_trigger`` per micro-batch.
+    ``path_glob`` selects file names (for example ``*.parquet``). One micro-batch takes all waiting
+    files, as each searches the history once and a delivery may be spread over several files.
+    With ``max_files_per_trigger`` it takes so many, in order of arrival; each file must then hold
+    whole deliveries.
     """
     options = {"recursiveFileLookup": "true", "pathGlobFilter": path_glob or "*"}
     schema = spark.read.options(**options).parquet(source).schema
-    reader = spark.readStream.schema(schema).options(**options).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).options(**options)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:

@@ -2,8 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from starmart.operators.joins import missing_rows
 from starmart.operators.keys import with_dense_key
+from starmart.streaming.deliveries import incremental_stream
+from tests import test_warehouse
+from tests.test_warehouse import deliver
+
+tables = test_warehouse.tables
+
+
+def test_stream_keeps_a_delivery_that_is_spread_over_files(spark, tables):
+    for sale in ("20", "21", "22"):
+        deliver(spark, tables, sale, "01/12/2025", 1, dt.datetime(2025, 12, 31))
+    assert {"20", "21", "22"} <= {r.id_venta for r in incremental_stream(spark, tables).collect()}
 
 
 def test_missing_rows_tell_nulls_apart(spark):
