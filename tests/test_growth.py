@@ -6,6 +6,8 @@ import datetime as dt
 
 from starmart.operators.joins import missing_rows
 from starmart.operators.keys import with_dense_key
+from starmart.plans import incremental
+from starmart.plans import queries as q
 from starmart.streaming.deliveries import incremental_stream
 from tests import test_warehouse
 from tests.test_warehouse import deliver
@@ -19,6 +21,17 @@ def test_stream_keeps_a_delivery_that_is_spread_over_files(spark, tables):
     assert {"20", "21", "22"} <= {r.id_venta for r in incremental_stream(spark, tables).collect()}
 
 
+def test_resumable_load_makes_few_commits(spark, tables, monkeypatch):
+    monkeypatch.setattr(q, "DELIVERIES_PER_STEP", 1)
+    for day in range(1, 8):
+        deliver(spark, tables, str(20 + day), "01/12/2025", day, dt.datetime(2025, 12, day))
+    steps = []
+    step = incremental.IncrementalLoader.step
+    monkeypatch.setattr(incremental.IncrementalLoader, "step", lambda *a, **k: steps.append(step(*a, **k)) or steps[-1])
+    assert q.incremental_restart(spark, tables).count() == 7
+    assert steps == [2, 2, 2, 1, 0]
+
+
 def test_missing_rows_tell_nulls_apart(spark):
     schema = "a string, b string, n int"
     rows = spark.createDataFrame([("x", None, 1), (None, "x", 2), (None, None, 3), ("y", "z", 4)], schema)
