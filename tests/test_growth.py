@@ -44,3 +44,13 @@ def test_keyed_dimension_is_small_enough_to_broadcast(spark):
     keyed = with_dense_key(names, [names.name.asc()], "sk")
     size = keyed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     assert int(str(size)) < 1_000_000
+
+
+def test_rows_appended_after_a_commit(spark, tables):
+    deliver(spark, tables, "20", "01/12/2025", 1, dt.datetime(2025, 12, 31))
+    start = q.current_star(spark, tables).warehouse.table(q.SOURCES).first()["desde"]
+    wh = q.run_incremental(spark, tables)
+    assert [r.id_venta for r in wh.added_since(incremental.HISTORY, start).collect()] == ["20"]
+    assert wh.added_since(incremental.HISTORY, wh.version(incremental.HISTORY)).isEmpty()
+    q.withdraw_batch(spark, tables, 1)
+    assert q.run_incremental(spark, tables).added_since(incremental.HISTORY, start) is None
