@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from starmart.operators.joins import missing_rows
 from starmart.operators.keys import with_dense_key
+from starmart.operators.quality import distinct_rows, validate
 from starmart.plans import incremental
 from starmart.plans import queries as q
 from starmart.streaming.deliveries import incremental_stream
@@ -39,6 +41,23 @@ def test_missing_rows_tell_nulls_apart(spark):
     assert sorted(r.n for r in missing_rows(rows, table, ["a", "b"]).collect()) == [2, 4]
 
 
+def test_rows_without_copies_are_not_moved(spark):
+    rows = spark.range(100).selectExpr("id", "CAST(id AS string) AS name")
+    distinct = distinct_rows(rows)
+    assert "Exchange" not in distinct._jdf.queryExecution().executedPlan().toString()
+    assert distinct.count() == 100
+
+
+def test_copies_are_counted_by_whole_rows(spark):
+    # The first two rows have the same hash, as nulls do not count in it.
+    given = [("x", None), (None, "x"), (None, None), (None, None), ("y", "z"), ("y", "z"), ("y", "z"), ("z", "y")]
+    df = spark.createDataFrame(given, "a string, b string")
+    found = validate(df, reread=True, persist=False)
+    assert Counter(map(tuple, found.accepted.collect())) == Counter({*given})
+    assert Counter(map(tuple, found.duplicates.collect())) == {(None, None): 1, ("y", "z"): 2}
+    assert found.counts().first()["leidas"] == len(given)
+
+
 def test_keyed_dimension_is_small_enough_to_broadcast(spark):
     names = spark.range(1000).selectExpr("CAST(id AS string) AS name")
     keyed = with_dense_key(names, [names.name.asc()], "sk")
