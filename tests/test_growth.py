@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+from starmart.operators import model
 from starmart.operators.joins import missing_rows
 from starmart.operators.keys import with_dense_key
 from starmart.operators.quality import distinct_rows, validate
@@ -41,6 +42,10 @@ def test_missing_rows_tell_nulls_apart(spark):
     assert sorted(r.n for r in missing_rows(rows, table, ["a", "b"]).collect()) == [2, 4]
 
 
+def plan_size(df) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def test_rows_without_copies_are_not_moved(spark):
     rows = spark.range(100).selectExpr("id", "CAST(id AS string) AS name")
     distinct = distinct_rows(rows)
@@ -58,6 +63,11 @@ def test_copies_are_counted_by_whole_rows(spark):
     assert found.counts().first()["leidas"] == len(given)
 
 
+def test_payment_methods_of_many_sales_are_small_enough_to_broadcast(spark):
+    sales = spark.range(3_000_000).selectExpr("CAST(id % 3 AS string) AS metodo_pago")
+    assert plan_size(model.dim_metodos_pago_derived(sales)) < 1_000_000
+
+
 def test_keyed_dimension_is_small_enough_to_broadcast(spark):
     names = spark.range(1000).selectExpr("CAST(id AS string) AS name")
     keyed = with_dense_key(names, [names.name.asc()], "sk")
