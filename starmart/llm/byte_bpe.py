@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,6 +115,18 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
+def one_after_other(parts: Iterable[bytes | None], width: int = 1) -> tuple[pa.Buffer, pa.Buffer]:
+    """Offsets, in items of ``width`` bytes, and the joined content of ``parts``: the buffers of an Arrow array.
+
+    No part outlives its turn, so that a task holds a batch's results only once.
+    """
+    content, ends = bytearray(), array("i", [0])
+    for part in parts:
+        content += part or b""
+        ends.append(len(content) // width)
+    return pa.py_buffer(ends), pa.py_buffer(content)
+
+
 def with_tokens(docs: DataFrame, ranks: bytes, text: str = "text", out: str = "tokens") -> DataFrame:
     """Add the token ids of each whole text, an array of ints; null and empty texts have none.
 
@@ -120,10 +134,12 @@ def with_tokens(docs: DataFrame, ranks: bytes, text: str = "text", out: str = "t
     """
     shipped = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
         encoding = vocabulary(shipped.value)
-        return pd.Series([Encoder(encoding, t or "").tokens().view(np.int32) for t in texts], dtype=object)
+        offsets, ids = one_after_other((Encoder(encoding, t.as_py() or "").tokens().tobytes() for t in texts), width=4)
+        items = pa.Array.from_buffers(pa.int32(), ids.size // 4, [None, ids])
+        return pa.Array.from_buffers(pa.list_(pa.int32()), len(texts), [None, offsets], children=[items])
 
     return docs.withColumn(out, encode(text))
 
@@ -132,9 +148,10 @@ def with_decoded(docs: DataFrame, ranks: bytes, tokens: str = "tokens", out: str
     """Add the bytes that the ids in ``tokens`` stand for; null ids give no bytes."""
     shipped = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.pandas_udf("binary")
-    def decode(ids: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def decode(ids: pa.Array) -> pa.Array:
         encoding = vocabulary(shipped.value)
-        return pd.Series([b"" if x is None else decoded(encoding, x) for x in ids], dtype=object)
+        texts = (decoded(encoding, x.values.to_numpy()) if x.is_valid else None for x in ids)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, *one_after_other(texts)])
 
     return docs.withColumn(out, decode(tokens))

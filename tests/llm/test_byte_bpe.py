@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starmart.llm.byte_bpe import Encoder, decoded, read_ranks, vocabulary, with_decoded, with_tokens
+from starmart.llm.byte_bpe import Encoder, decoded, one_after_other, read_ranks, vocabulary, with_decoded, with_tokens
 
 ENCODING = vocabulary(read_ranks())
 
@@ -34,3 +36,14 @@ def test_table_with_odd_rows(spark):
     assert [list(r.tokens) for r in rows] == [ENCODING.encode_ordinary(t or "") for t in texts]
     assert [bytes(r.decoded).decode() for r in rows] == [t or "" for t in texts]
     assert with_tokens(docs.limit(0), ranks).count() == 0
+
+
+def test_joined_results_are_held_once():
+    tracemalloc.start()
+    try:
+        offsets, content = one_after_other(bytes(1_000_000) for _ in range(40))
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
+    assert content.size == 40_000_000
+    assert np.frombuffer(offsets, np.int32)[-1] == 40_000_000
