@@ -23,15 +23,16 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starmart.llm.byte_bpe import SPLIT_PATTERN
-from starmart.llm.common import picked, slices, stored
+from starmart.llm.common import arrow_slices, picked, stored
 from starmart.llm.language_model import most_frequent
 
 #: So many of the most frequent id pairs go to every task; texts find the others by a join.
 SHARED_PAIRS = 500_000
 #: A worker forgets its words when they have more ids than this.
 KNOWN_IDS = 800_000
-#: Texts are aligned in calls of about this many characters.
-SLICE_CHARS = 800_000
+#: Texts are aligned in calls of about this many bytes, and links counted in calls of so many.
+TEXT_BYTES = 200_000
+LINK_BYTES = 4_000_000
 SPACE_MARK = "▁"
 #: A space next to other white space, or at an end: only then can a token reach over the start of a word's space.
 TOUCHING_SPACES = r"(^| )([\s\pZ\x{1c}-\x{1f}\x{85}]|$)"
@@ -197,28 +198,35 @@ def align(docs: DataFrame, definition: str, model: bytes, key: str = "doc_id", t
     """
     shipped = docs.sparkSession.sparkContext.broadcast((definition, model))
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align_texts = aligner(*shipped.value)
-        for part in (p for batch in batches for p in slices(batch, "text", SLICE_CHARS)):
-            found = align_texts(part["text"])
+        for part in (p for batch in batches for p in arrow_slices(batch, "text", TEXT_BYTES)):
+            found = align_texts(part["text"].to_pandas())
             found["links"] = [links.tobytes() for links in found["links"]]
-            yield found.assign(key=part["key"].array)
+            yield pa.RecordBatch.from_pandas(found, preserve_index=False).append_column("key", part["key"])
 
     key_type = docs.schema[key].dataType.simpleString()
     given = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    found = given.mapInPandas(rows, f"n_a long, n_b long, n_groups long, groups string, links binary, key {key_type}")
+    found = given.mapInArrow(rows, f"n_a long, n_b long, n_groups long, groups string, links binary, key {key_type}")
     return found.select(F.col("key").alias(key), "n_a", "n_b", "n_groups", "groups", "links")
 
 
+def link_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in tables whose ``links`` stay small."""
+    for batch in batches:
+        for part in arrow_slices(batch, "links", LINK_BYTES):
+            yield part.to_pandas()
+
+
 def pair_counts(aligned: DataFrame, b_size: int) -> DataFrame:
     """How often each ``pair`` is linked (``n``), and whether that is the most for its B id (``best``)."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in link_tables(batches):
             pair, n = np.unique(np.frombuffer(b"".join(batch["links"]), dtype=np.int64), return_counts=True)
-            yield pd.DataFrame({"pair": pair, "n": n})
+            yield pa.RecordBatch.from_pydict({"pair": pair, "n": n})
 
-    pairs = stored(aligned.select("links").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
+    pairs = stored(aligned.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
     most = pairs.groupBy((F.col("pair") % b_size).alias("b")).agg(F.max("n").alias("most"))
     return stored(pairs.join(most, F.col("pair") % b_size == F.col("b")).select("pair", "n", (F.col("n") == F.col("most")).alias("best")))
 
@@ -239,23 +247,24 @@ def with_link_counts(aligned: DataFrame, b_size: int) -> DataFrame:
         at[at == len(shipped.value[0])] = 0
         return pair, at, shipped.value[0][at] == pair if len(shipped.value[0]) else np.zeros(len(pair), dtype=bool)
 
-    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in link_tables(batches):
             found = []
             for links in batch["links"]:
                 pair, at, here = known(links)
                 found.append((len(pair), *(int(v[at[here]].sum()) for v in (shipped.value[2], shipped.value[1]))))
-            yield pd.DataFrame(found, columns=["n_links", "n_best", "count_sum"]).assign(_row=batch["_row"].array)
+            sizes = pd.DataFrame(found, columns=["n_links", "n_best", "count_sum"]).assign(_row=batch["_row"])
+            yield pa.RecordBatch.from_pandas(sizes, preserve_index=False)
 
-    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in link_tables(batches):
             pair, _, here = known(b"".join(batch["links"]))
             row = np.repeat(batch["_row"].to_numpy(), batch["links"].str.len() // 8)
-            yield pd.DataFrame({"_row": row[~here], "pair": pair[~here]})
+            yield pa.RecordBatch.from_pydict({"_row": row[~here], "pair": pair[~here]})
 
     rows = table.select("_row", "links")
-    here = rows.mapInPandas(sums, "n_links long, n_best long, count_sum long, _row long")
-    rest = rows.mapInPandas(others, "_row long, pair long").join(pairs, "pair")
+    here = rows.mapInArrow(sums, "n_links long, n_best long, count_sum long, _row long")
+    rest = rows.mapInArrow(others, "_row long, pair long").join(pairs, "pair")
     rest = rest.select(F.lit(0).cast("long").alias("n_links"), F.col("best").cast("long").alias("n_best"), F.col("n").alias("count_sum"), "_row")
     total = here.union(rest).groupBy("_row").agg(*(F.sum(c).alias(c) for c in ("n_links", "n_best", "count_sum")))
     return table.drop("links").join(total, "_row").drop("_row")

@@ -7,11 +7,13 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from starmart.llm import queries
+from starmart.llm.common import arrow_slices
 from starmart.llm.token_alignment import common_ends
 
 # Made-up texts: none, blank, spaces that touch, characters that a tokenizer does not give back, other scripts, special tokens' strings.
@@ -74,3 +76,10 @@ def test_job_against_plain_alignment(spark, tmp_path):
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert queries.token_alignments(spark, str(tmp_path)).collect() == []
+
+
+def test_slices_of_a_batch_cover_it_in_order():
+    batch = pa.RecordBatch.from_pydict({"text": ["aaaa", None, "ñ", "", "bbbbbbbb", "c"]})
+    parts = [part["text"].to_pylist() for part in arrow_slices(batch, "text", 5)]
+    assert parts == [["aaaa", None], ["ñ", ""], ["bbbbbbbb"], ["c"]]
+    assert list(arrow_slices(batch.slice(0, 0), "text", 5)) == []
