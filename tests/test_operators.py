@@ -96,6 +96,14 @@ def test_numeric_keys(spark):
     }
 
 
+def test_parsing_a_sale_is_short_enough_for_java_to_compile(spark):
+    texts = spark.range(3).selectExpr("CAST(id AS string) AS t")
+    parsers = (sale_date, quantity_int, is_positive_quantity, numeric_key)
+    parsed = texts.select(*(parse(texts.t).alias(f"{parse.__name__}_{i}") for i in range(2) for parse in parsers))
+    stages = parsed._jdf.queryExecution().debug().codegenToSeq()
+    assert 0 < max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+
+
 def test_sale_dates(spark):
     got = _map(spark, ["5/2/2024", "31/02/2024", "2024-02-05", "05/02/24", "05/02/2024 10:00", " 06/12/2022"], sale_date)
     assert got == {
