@@ -75,6 +75,20 @@ def test_keyed_dimension_is_small_enough_to_broadcast(spark):
     assert int(str(size)) < 1_000_000
 
 
+def test_sales_are_not_moved_to_meet_few_products(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    fact = spark.range(9).selectExpr("id AS id_venta", "current_date() AS fecha_id", "id AS sk_cliente", "id AS sk_producto", "1 AS cantidad")
+    productos = spark.range(5).selectExpr("id AS sk_producto", "1.5D AS precio_unitario", "'Varios' AS categoria")
+    try:
+        # Any dimension is now too large for Spark to broadcast on its own.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        enriched = model.fct_ventas_enriquecida(fact, productos)
+        assert "SortMergeJoin" not in enriched._jdf.queryExecution().executedPlan().toString()
+        assert enriched.where("categoria IS NULL").count() == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_rows_appended_after_a_commit(spark, tables):
     deliver(spark, tables, "20", "01/12/2025", 1, dt.datetime(2025, 12, 31))
     start = q.current_star(spark, tables).warehouse.table(q.SOURCES).first()["desde"]
