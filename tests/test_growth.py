@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from starmart.operators import model
 from starmart.operators.joins import missing_rows
 from starmart.operators.keys import with_dense_key
@@ -53,6 +55,12 @@ def test_rows_without_copies_are_not_moved(spark):
     assert distinct.count() == 100
 
 
+def test_copies_of_different_rows_are_spread_over_tasks(spark):
+    copies = validate(spark.range(200).selectExpr("id % 100 AS id"), persist=False).duplicates
+    assert copies.count() == 100
+    assert copies.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_copies_are_counted_by_whole_rows(spark):
     # The first two rows have the same hash, as nulls do not count in it.
     given = [("x", None), (None, "x"), (None, None), (None, None), ("y", "z"), ("y", "z"), ("y", "z"), ("z", "y")]
